@@ -37,3 +37,18 @@ def percent_half_up(part, whole, decimals: int = 2) -> Column:
 def hours_between(start, end) -> Column:
     """Fractional hours from start to end (negative when end is earlier)."""
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3.6e9)
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(c) -> Column:
+    """A zone-less wall-clock time as the instant with that wall clock in UTC,
+    independent of the session time zone (event time for watermarks)."""
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def wall_clock(c) -> Column:
+    """Inverse of ``wall_clock_instant``: the instant's UTC wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(_EPOCH))
