@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators import approx
 from marketlake.plans import analytics, gold, silver
 from marketlake.sources.tables import SourceTables
 
@@ -187,3 +188,26 @@ def review_answer_hours_by_score(spark: SparkSession, source_dir: str) -> DataFr
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
     return analytics.basket_size_distribution(w.orders, w.order_items)
+
+
+# approximate answers
+def approx_distinct_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct people (customer_unique_id) per customer state."""
+    return approx.approx_distinct_by(Layers(spark, source_dir).customers, ["customer_state"],
+                                     "customer_unique_id", "distinct_persons")
+
+
+def approx_delivery_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state,
+    at order grain."""
+    w = Layers(spark, source_dir)
+    delivered = analytics.delivered_by_state(w.orders, w.customers)
+    return (approx.approx_percentiles_by(delivered, ["customer_state"], "delivery_time_days",
+                                         {"p50_days": 0.5, "p90_days": 0.9})
+            .withColumnRenamed("n", "orders"))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products on the most order lines, estimated in one pass."""
+    return approx.approx_top_items(Layers(spark, source_dir).order_items, "product_id", 10,
+                                   "est_lines")

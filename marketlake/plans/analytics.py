@@ -148,7 +148,8 @@ def repeat_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
             .where(F.col("orders") > 1))
 
 
-def _delivered_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def delivered_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with delivery days, inner-joined to their customer's state."""
     return (orders_with_delivery_days(orders)
             .where(F.col("delivery_time_days").isNotNull())
             .select("customer_id", "delivery_time_days")
@@ -163,7 +164,7 @@ def delivery_days_median_by_state(orders: DataFrame, customers: DataFrame) -> Da
     days take few distinct values, so even a very large state stays small.
     """
     p = F.percentile("delivery_time_days", [0.5, 0.9])
-    return (_delivered_by_state(orders, customers)
+    return (delivered_by_state(orders, customers)
             .groupBy("customer_state")
             .agg(F.count("*").alias("orders"), p.alias("p"))
             .select("customer_state", "orders", F.col("p")[0].alias("median_days"),
