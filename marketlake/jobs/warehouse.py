@@ -140,7 +140,9 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.delivery_by_state(Layers(spark, source_dir).fact_sales)
+    # Product attributes play no part, so the product join is left out.
+    w = Layers(spark, source_dir)
+    return analytics.delivery_by_state(gold.customer_order_lines(w.orders, w.order_items, w.customers))
 
 
 def satisfaction_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,18 +65,23 @@ def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("total_price", line_total()))
 
 
+def customer_order_lines(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with their customer (joined at order grain) and then their
+    lines: the fact without product attributes."""
+    orders_customers = (orders_with_delivery_days(orders)
+                        .join(customers.select(*CUSTOMERS.columns), "customer_id", "left"))
+    return (orders_customers
+            .join(items.select(*ORDER_ITEMS.columns), "order_id", "left")
+            .withColumn("total_price", line_total()))
+
+
 def fact_sales(orders: DataFrame, items: DataFrame, products: DataFrame,
                customers: DataFrame) -> DataFrame:
     """The gold fact: orders left-joined to their lines, the line's product and
     the order's customer (inputs are silver tables)."""
     product_cols = [c for c in PRODUCTS.columns if c != "product_id"]
-    customer_cols = [c for c in CUSTOMERS.columns if c != "customer_id"]
-    orders_customers = (orders_with_delivery_days(orders)
-                        .join(customers.select(*CUSTOMERS.columns), "customer_id", "left"))
-    return (orders_customers
-            .join(items.select(*ORDER_ITEMS.columns), "order_id", "left")
+    return (customer_order_lines(orders, items, customers)
             .join(products.select("product_id", *product_cols), "product_id", "left")
-            .withColumn("total_price", line_total())
             .select(*FACT_SALES_COLUMNS))
 
 

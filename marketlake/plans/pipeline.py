@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +47,19 @@ def guard_not_reading(inputs: Mapping[str, DataFrame], target_root: str) -> None
                 raise ValueError(f"input {name} reads {f}, inside the target {target_root}")
 
 
-def store_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each table to ``root/<name>``, replacing it; returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_parquet(df, path)
-        paths[name] = path
+def store_tables(tables: Mapping[str, DataFrame], root: str,
+                 concurrency: int = 4) -> dict[str, str]:
+    """Write each table to ``root/<name>``, replacing it; returns the paths.
+
+    The tables of a layer are independent, so their jobs are submitted from
+    a few threads at once and small tables do not leave the cluster idle.
+    Any failed write fails the call.
+    """
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(write_parquet, df, paths[name]) for name, df in tables.items()]
+        for f in futures:
+            f.result()
     return paths
 
 
