@@ -133,10 +133,16 @@ def product_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # business queries
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    # Revenue needs only the order-line core of the fact, not its product and
-    # customer attributes, so the customer join is left out of the plan.
+    # Revenue needs neither product nor customer attributes: lines are summed
+    # per order and joined once to the orders (see monthly_revenue_from_lines).
     w = Layers(spark, source_dir)
-    return analytics.monthly_revenue(w.order_lines, w.dim_time)
+    return analytics.monthly_revenue_from_lines(w.orders, w.order_items)
+
+
+def monthly_revenue_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue in its star-schema form: the fact joined to dim_time."""
+    w = Layers(spark, source_dir)
+    return analytics.monthly_revenue(w.fact_sales, w.dim_time)
 
 
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,6 +198,16 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.basket_size_distribution(w.orders, w.order_items)
 
 
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return analytics.seller_delivery_performance(w.orders, w.order_items)
+
+
+def review_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return analytics.review_delay_by_state(w.reviews, w.orders, w.customers)
+
+
 # approximate answers
 def approx_distinct_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct people (customer_unique_id) per customer state."""

@@ -37,6 +37,25 @@ def monthly_revenue(fact: DataFrame, dim_time_df: DataFrame) -> DataFrame:
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
+def monthly_revenue_from_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``monthly_revenue`` computed straight from silver orders and lines.
+
+    Lines are summed per order first (combined map-side, then one shuffle on
+    order_id), and the per-order totals join the orders on the same key, so
+    orders are scanned and shuffled once.  Orders without lines keep their
+    month with a NULL total; the result equals the fact-and-dim_time form
+    because dim_time has one row per order.
+    """
+    ts = F.col("order_purchase_timestamp")
+    per_order = (items.select("order_id", (F.col("price") + F.col("freight_value")).alias("t"))
+                 .groupBy("order_id").agg(F.sum("t").alias("t")))
+    return (orders.select("order_id", F.year(ts).alias("year"), F.month(ts).alias("month"))
+            .join(per_order, "order_id", "left")
+            .groupBy("year", "month")
+            .agg(money_sum("t").alias("monthly_revenue"))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
+
+
 def delivery_by_state(fact: DataFrame) -> DataFrame:
     """Mean delivery days per customer state over fact rows (weighted by
     line), fastest first."""
@@ -195,6 +214,45 @@ def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("lines").agg(F.count("*").alias("orders")))
 
 
+def seller_delivery_performance(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller (NULL a group), over its lines of known orders: lines,
+    delivered lines, lines delivered after the promised calendar day, that
+    share as a half-up percentage, and mean delivery days of delivered lines.
+
+    Line grain: the aggregate combines map-side, so a seller holding a third
+    of all lines is reduced before the shuffle.
+    """
+    delivered = F.col("delivery_time_days").isNotNull()
+    late = delivered & (F.to_date("order_delivered_customer_date")
+                        > F.to_date("order_estimated_delivery_date"))
+    return (items.select("order_id", "seller_id")
+            .join(orders_with_delivery_days(orders).select(
+                "order_id", "delivery_time_days", "order_delivered_customer_date",
+                "order_estimated_delivery_date"), "order_id")
+            .groupBy("seller_id")
+            .agg(F.count("*").alias("lines"), F.count_if(delivered).alias("delivered_lines"),
+                 F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"),
+                 F.avg("delivery_time_days").alias("avg_delivery_days"))
+            .withColumn("late_pct", percent_half_up("late_lines", "delivered_lines"))
+            .select("seller_id", "lines", "delivered_lines", "late_lines", "late_pct",
+                    "avg_delivery_days"))
+
+
+def review_delay_by_state(silver_reviews_df: DataFrame, orders: DataFrame,
+                          customers: DataFrame) -> DataFrame:
+    """Per customer state, reviews of its delivered orders and the mean
+    calendar days from delivery to the review's creation (negative when the
+    review came first), over reviews with a creation date."""
+    days = F.datediff(F.to_date("review_creation_date"), F.to_date("order_delivered_customer_date"))
+    return (silver_reviews_df.select("order_id", "review_creation_date")
+            .join(orders.where(F.col("order_delivered_customer_date").isNotNull())
+                  .select("order_id", "customer_id", "order_delivered_customer_date"), "order_id")
+            .join(customers.select("customer_id", "customer_state"), "customer_id")
+            .groupBy("customer_state")
+            .agg(F.count("*").alias("reviews"), F.count(days).alias("dated_reviews"),
+                 F.avg(days).alias("avg_days_to_review")))
+
+
 # DuckDB statements of the queries over the raw source tables, used by the
 # tests as an independent statement of each query's result.
 _DAYS = ("date_diff('day', CAST(o.order_purchase_timestamp AS DATE), "
@@ -301,3 +359,26 @@ FROM shop_orders o LEFT JOIN (SELECT order_id, count(*) AS n FROM order_items GR
   ON i.order_id = o.order_id
 GROUP BY 1
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+SELECT seller_id, lines, delivered_lines, late_lines,
+  CASE WHEN delivered_lines > 0 THEN CAST(round(late_lines * 100.0 / delivered_lines, 2) AS DOUBLE) END AS late_pct,
+  avg_delivery_days
+FROM (
+  SELECT i.seller_id, count(*) AS lines, count({_DAYS}) AS delivered_lines,
+    count(*) FILTER (WHERE {_DAYS} IS NOT NULL AND CAST(o.order_delivered_customer_date AS DATE)
+                           > CAST(o.order_estimated_delivery_date AS DATE)) AS late_lines,
+    avg({_DAYS}) AS avg_delivery_days
+  FROM order_items i JOIN shop_orders o ON o.order_id = i.order_id
+  GROUP BY i.seller_id) s
+"""
+
+REVIEW_DELAY_BY_STATE_SQL = f"""
+SELECT c.customer_state, count(*) AS reviews, count(d) AS dated_reviews, avg(d) AS avg_days_to_review
+FROM (SELECT r.order_id, date_diff('day', CAST(o.order_delivered_customer_date AS DATE),
+                                   CAST(r.review_creation_date AS DATE)) AS d, o.customer_id
+      FROM ({SILVER_REVIEWS_SQL}) r JOIN shop_orders o ON o.order_id = r.order_id
+      WHERE o.order_delivered_customer_date IS NOT NULL) x
+JOIN customers c ON c.customer_id = x.customer_id
+GROUP BY c.customer_state
+"""

@@ -14,8 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -27,7 +29,6 @@ from marketlake.sources.landing import (
     relative_file_name, upsert,
 )
 from marketlake.specs import REVIEWS, TableSpec, spec_for_source
-from pyspark.sql import types as T
 
 BATCH = "batch_id"
 BUCKET = "key_bucket"
@@ -79,10 +80,11 @@ def ingest_files_to_bronze(spark: SparkSession, zone: str, source_table: str, br
     spec = spec_for_source(source_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(with_position(batch), spec)
+        classified = classify_records(with_position(batch), spec).persist(StorageLevel.MEMORY_AND_DISK)
         _write_batch_partition(good_records(classified, spec, typed=False).drop("position"),
                                bronze, batch_id)
         _write_batch_partition(bad_records(classified, spec).drop("position"), quarantine, batch_id)
+        classified.unpersist()
 
     return run_available(csv_file_stream(spark, zone, source_table, max_files_per_trigger),
                          checkpoint, handle)
@@ -152,11 +154,13 @@ def maintain_silver_reviews(spark: SparkSession, zone: str, state: str, silver:
         return deduplicate(both, REVIEWS.key, review_survivor_order())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(with_position(batch), REVIEWS)
+        classified = classify_records(with_position(batch), REVIEWS).persist(
+            StorageLevel.MEMORY_AND_DISK)
         _write_batch_partition(bad_records(classified, REVIEWS).drop("position"), quarantine, batch_id)
         rows = good_records(classified, REVIEWS, typed=False).select(*REVIEWS.columns)
         merged = merge_into_buckets(spark, state, state_schema, "review_id", valid_reviews(rows),
                                     merge, buckets)
+        classified.unpersist()
         if merged is not None:
             _overwrite_buckets(fill_review_text(merged), silver)
 
@@ -176,13 +180,15 @@ def maintain_upserts(spark: SparkSession, zone: str, source_table: str, log: Dat
     originals = first_deliveries(log).where(F.col("duplicate_of").isNull()).select("file_name")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_records(with_position(batch), spec)
-        classified = classified.withColumn("good", F.col("good") & F.col(f"typed_{key}").isNotNull())
+        classified = (classify_records(with_position(batch), spec)
+                      .withColumn("good", F.col("good") & F.col(f"typed_{key}").isNotNull())
+                      .persist(StorageLevel.MEMORY_AND_DISK))
         _write_batch_partition(bad_records(classified, spec).drop("position"), quarantine, batch_id)
         good = good_records(classified, spec).join(originals, "file_name", "left_semi")
         updates = latest_updates(good, log, spec.key).select(*spec.columns)
         merge_into_buckets(spark, target, spec.schema, key, updates,
                            lambda current, changes: upsert(current, changes, spec.key), buckets)
+        classified.unpersist()
 
     return run_available(csv_file_stream(spark, zone, source_table, max_files_per_trigger),
                          checkpoint, handle)

@@ -30,8 +30,8 @@ def test_job_reads_back_source(spark, data_root, name, folder):
     assert_same_rows(actual, expected)
 
 
-# Values chosen to break naive delimited text: NULL versus empty, blanks,
-# separators, quotes, CR and LF, non-ASCII text.
+# Values made up for the test to break naive delimited text: NULL versus
+# empty, blanks, separators, quotes, CR and LF, non-ASCII text.
 ODD_TEXT = [None, "", "  ", "a,b", 'say "hi"', "x\r\ny", "\r", " lead", "trail ",
             "acentuação 😀", "null", '"', "two\nlines\n", "\\N"]
 

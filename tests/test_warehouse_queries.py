@@ -29,6 +29,7 @@ CASES = {
     "review_mart": gold.review_mart_sql(silver.SILVER_REVIEWS_SQL),
     "product_mart": gold.PRODUCT_MART_SQL,
     "monthly_revenue": analytics.MONTHLY_REVENUE_SQL,
+    "monthly_revenue_star": analytics.MONTHLY_REVENUE_SQL,
     "delivery_by_state": analytics.DELIVERY_BY_STATE_SQL,
     "satisfaction_by_category": analytics.SATISFACTION_BY_CATEGORY_SQL,
     "top_cities": analytics.TOP_CITIES_SQL,
@@ -40,10 +41,12 @@ CASES = {
     "delivery_days_median_by_state": analytics.DELIVERY_DAYS_MEDIAN_BY_STATE_SQL,
     "review_answer_hours_by_score": analytics.REVIEW_ANSWER_HOURS_BY_SCORE_SQL,
     "basket_size_distribution": analytics.BASKET_SIZE_DISTRIBUTION_SQL,
+    "seller_delivery_performance": analytics.SELLER_DELIVERY_PERFORMANCE_SQL,
+    "review_delay_by_state": analytics.REVIEW_DELAY_BY_STATE_SQL,
 }
 
 # Queries whose row order is part of the result.
-ORDERED = {"monthly_revenue", "top_cities", "seller_revenue_ranking"}
+ORDERED = {"monthly_revenue", "monthly_revenue_star", "top_cities", "seller_revenue_ranking"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
