@@ -113,8 +113,12 @@ def _dup_summary_sql(name: str) -> str:
 
 
 SUMMARY_STATS_PRODUCTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, count({c}) AS value_count, avg({c}) AS mean, "
-    f"stddev_samp({c}) AS stddev, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max "
+    f"SELECT '{c}' AS column_name, count({c}) AS value_count, "
+    f"CAST(sum({c}) AS DOUBLE) / count({c}) AS mean, "
+    f"CASE WHEN count({c}) > 1 THEN sqrt(CAST(count({c}) * sum(CAST({c} AS HUGEINT) * {c}) "
+    f"- sum(CAST({c} AS HUGEINT)) * sum(CAST({c} AS HUGEINT)) AS DOUBLE) "
+    f"/ (CAST(count({c}) AS DOUBLE) * CAST(count({c}) - 1 AS DOUBLE))) END AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max "
     f"FROM products" for c in PRODUCT_MEASURES)
 
 DUPLICATE_KEYS_REPORT_SQL = "\nUNION ALL\n".join(_dup_summary_sql(n) for n in SOURCE_TABLES)

@@ -28,17 +28,37 @@ def _unpivot_one_row(row_df: DataFrame, per_column: dict[str, Sequence[Column]],
     return row_df.select(F.inline(F.array(*structs)))
 
 
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _integral_moments(c: str, i: int) -> list[Column]:
+    """count, mean, sample standard deviation from exact integer sums: the
+    only inexact steps are one division and one square root, so the result
+    does not depend on how rows are split across tasks."""
+    x = F.col(c).cast("decimal(38,0)")
+    n = F.count(c)
+    s1, s2 = F.sum(x), F.sum(x * x)
+    num = n.cast("decimal(38,0)") * s2 - s1 * s1
+    var = num.cast("double") / (n.cast("double") * (n - 1).cast("double"))
+    return [n.alias(f"n{i}"), (s1.cast("double") / n.cast("double")).alias(f"m{i}"),
+            F.when(n > 1, F.sqrt(var)).alias(f"s{i}")]
+
+
 def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample standard deviation, min and max per numeric column,
     NULLs ignored, as typed columns (one scan)."""
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
+    types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c).cast("double")
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}")]
+        if isinstance(types[c], INTEGRAL_TYPES):
+            aggs += _integral_moments(c, i)
+        else:
+            aggs += [F.count(c).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
+                     F.stddev_samp(x).alias(f"s{i}")]
+        aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs)
     per_column = {c: [F.col(f"n{i}").cast("long"), F.col(f"m{i}"), F.col(f"s{i}"),
                       F.col(f"lo{i}"), F.col(f"hi{i}")] for i, c in enumerate(columns)}

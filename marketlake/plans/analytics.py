@@ -336,13 +336,24 @@ WHERE c.customer_unique_id IS NOT NULL
 GROUP BY c.customer_unique_id HAVING count(*) > 1
 """
 
+# Linear interpolation between closest ranks at position p * (n - 1).
+_INTERPOLATE = """CASE WHEN floor({pos}) = ceil({pos}) OR vs[CAST(floor({pos}) AS BIGINT) + 1] = vs[CAST(ceil({pos}) AS BIGINT) + 1]
+  THEN CAST(vs[CAST(floor({pos}) AS BIGINT) + 1] AS DOUBLE)
+  ELSE (ceil({pos}) - {pos}) * vs[CAST(floor({pos}) AS BIGINT) + 1]
+       + ({pos} - floor({pos})) * vs[CAST(ceil({pos}) AS BIGINT) + 1] END"""
+
 DELIVERY_DAYS_MEDIAN_BY_STATE_SQL = f"""
-SELECT c.customer_state, count(*) AS orders,
-  CAST(quantile_cont(d, 0.5) AS DOUBLE) AS median_days, CAST(quantile_cont(d, 0.9) AS DOUBLE) AS p90_days
-FROM (SELECT o.customer_id, {_DAYS} AS d FROM shop_orders o) o
-JOIN customers c ON c.customer_id = o.customer_id
-WHERE d IS NOT NULL
-GROUP BY c.customer_state
+SELECT customer_state, n AS orders,
+  {_INTERPOLATE.format(pos="p50")} AS median_days,
+  {_INTERPOLATE.format(pos="p90")} AS p90_days
+FROM (
+  SELECT c.customer_state, count(*) AS n, list_sort(list(d)) AS vs,
+    CAST(count(*) - 1 AS DOUBLE) * CAST(0.5 AS DOUBLE) AS p50,
+    CAST(count(*) - 1 AS DOUBLE) * CAST(0.9 AS DOUBLE) AS p90
+  FROM (SELECT o.customer_id, {_DAYS} AS d FROM shop_orders o) o
+  JOIN customers c ON c.customer_id = o.customer_id
+  WHERE d IS NOT NULL
+  GROUP BY c.customer_state) s
 """
 
 REVIEW_ANSWER_HOURS_BY_SCORE_SQL = f"""
