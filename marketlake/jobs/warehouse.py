@@ -208,6 +208,11 @@ def review_delay_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.review_delay_by_state(w.reviews, w.orders, w.customers)
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return analytics.customer_cohort_retention(w.orders, w.customers)
+
+
 # approximate answers
 def approx_distinct_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct people (customer_unique_id) per customer state."""

@@ -253,6 +253,34 @@ def review_delay_by_state(silver_reviews_df: DataFrame, orders: DataFrame,
                  F.avg(days).alias("avg_days_to_review")))
 
 
+def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """People (customer_unique_id) grouped by the month of their first
+    purchase; for each later month offset, how many of them ordered in that
+    month and their share of the cohort (half-up percentage).
+
+    Orders are first reduced to distinct (person, month) pairs, combined
+    map-side, so a person with very many orders adds at most one row per
+    month before the join to the person's first month.
+    """
+    ts = F.col("order_purchase_timestamp")
+    months = (orders.where(ts.isNotNull())
+              .select("customer_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("m"))
+              .join(customers.where(F.col("customer_unique_id").isNotNull())
+                    .select("customer_id", "customer_unique_id"), "customer_id")
+              .select("customer_unique_id", "m").distinct())
+    first = months.groupBy("customer_unique_id").agg(F.min("m").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    active = (months.join(first, "customer_unique_id")
+              .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
+              .agg(F.count("*").alias("people")))
+    return (active.join(sizes, "cohort")
+            .select((F.floor(F.col("cohort") / 12)).cast("int").alias("cohort_year"),
+                    (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+                    F.col("months_since").cast("int").alias("months_since"),
+                    "cohort_size", "people",
+                    percent_half_up("people", "cohort_size").alias("retention_pct")))
+
+
 # DuckDB statements of the queries over the raw source tables, used by the
 # tests as an independent statement of each query's result.
 _DAYS = ("date_diff('day', CAST(o.order_purchase_timestamp AS DATE), "
@@ -393,3 +421,19 @@ FROM (SELECT r.order_id, date_diff('day', CAST(o.order_delivered_customer_date A
 JOIN customers c ON c.customer_id = x.customer_id
 GROUP BY c.customer_state
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT c.customer_unique_id AS p,
+    year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp) - 1 AS m
+  FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+  WHERE o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+first AS (SELECT p, min(m) AS cohort FROM months GROUP BY p),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort)
+SELECT CAST(a.cohort // 12 AS INTEGER) AS cohort_year, CAST(a.cohort % 12 + 1 AS INTEGER) AS cohort_month,
+  CAST(a.months_since AS INTEGER) AS months_since, s.cohort_size, a.people,
+  CAST(round(a.people * 100.0 / s.cohort_size, 2) AS DOUBLE) AS retention_pct
+FROM (SELECT f.cohort, m.m - f.cohort AS months_since, count(*) AS people
+      FROM months m JOIN first f ON f.p = m.p GROUP BY 1, 2) a
+JOIN sizes s ON s.cohort = a.cohort
+"""

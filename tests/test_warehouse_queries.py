@@ -43,6 +43,7 @@ CASES = {
     "basket_size_distribution": analytics.BASKET_SIZE_DISTRIBUTION_SQL,
     "seller_delivery_performance": analytics.SELLER_DELIVERY_PERFORMANCE_SQL,
     "review_delay_by_state": analytics.REVIEW_DELAY_BY_STATE_SQL,
+    "customer_cohort_retention": analytics.CUSTOMER_COHORT_RETENTION_SQL,
 }
 
 # Queries whose row order is part of the result.
