@@ -10,3 +10,8 @@ from marketlake.functions.parsing import (
 from marketlake.functions.measures import (
     calendar_days, hours_between, money_sum, percent_half_up,
 )
+
+__all__ = [
+    "calendar_days", "hours_between", "money_sum", "percent_half_up", "strict_decimal",
+    "strict_int", "strict_timestamp", "trimmed_int",
+]
