@@ -46,3 +46,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder name, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/marketlake/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 << 20,
+                   broadcast_bytes: int = 64 << 20) -> dict[str, str]:
+    """Session settings sized for a run reading ``input_bytes``.
+
+    Shuffles start with enough partitions for the largest stage to hold about
+    ``partition_bytes`` each (assuming a shuffle as large as the input), and
+    adaptive execution coalesces small ones and splits skewed ones at run
+    time; scans split files into pieces of the same size.  Broadcasts stay
+    below ``broadcast_bytes`` (the product catalogue fits; tables that grow
+    with orders do not).
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }
