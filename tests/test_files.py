@@ -28,3 +28,14 @@ def test_conversions_between_formats_keep_every_value(spark, tmp_dir):
     via_csv = files.convert_records(spark, f"{tmp_dir}/j", "json", f"{tmp_dir}/c", "csv", SCHEMA)
     for out in (via_json, via_csv):
         assert sorted(map(tuple, out.collect()), key=repr) == sorted(ROWS, key=repr)
+
+
+def test_imported_tables_land_as_delimited_folders(spark, tmp_dir):
+    from marketlake.sources.jdbc import land_delimited
+    tables = {"customers": spark.createDataFrame(ROWS, SCHEMA),
+              "other": spark.createDataFrame([("x", 1, 'q"uote')], SCHEMA)}
+    paths = land_delimited(tables, f"{tmp_dir}/landed")
+    assert sorted(paths) == ["customers", "other"]
+    for name, df in tables.items():
+        back = files.read_delimited(spark, paths[name], SCHEMA)
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
