@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .arrays import ALPHANUMERIC, ranges, row_slices, text_bytes, word_hashes, word_spans
-from .store import stored
+from .store import folded, stored, unfolded
 
 #: Bytes of documents that share one suffix array.
 SHARD_BYTES = 8 << 20
@@ -146,8 +146,8 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
                        block_bytes: int = 16 << 20) -> DataFrame:
     """Every document row with the benchmark items found in its text.
 
-    Adds ``n_words``, ``n_hit`` (words inside a match), ``hit_words`` (a bit per word, first word first; NULL if
-    no word is hit) and ``items`` (sorted item ids) to ``doc_id`` and ``text``.
+    Next to ``text`` and ``rest``, a struct of the other columns, come ``n_words``, ``n_hit`` (words inside a match), ``hit_words`` (a bit per word, first word first; NULL if
+    no word is hit) and ``items`` (sorted item ids).
     Words are runs of ASCII letters and digits, read in lower case, and of
     characters beyond ASCII.
 
@@ -158,11 +158,16 @@ def mark_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     repeated items and repeated rows are each reported; an empty table on either
     side gives no matches.
     """
-    marked = documents.select(
-        "doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
+    marked = folded(documents).select(
+        "text", "rest", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
         F.lit(None).cast("binary").alias("hit_words"), F.array().cast("array<string>").alias("items"))
-    for number, block in enumerate(_blocks(benchmark, window, block_bytes) if window else ()):
+    for number, block in enumerate(_blocks(benchmark, window, block_bytes)):
         if number:
             marked = stored(marked, "contamination")
         marked = marked.mapInArrow(_marker(block), marked.schema)
     return marked
+
+
+def without_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The documents in which no word is hit, with all their columns."""
+    return unfolded(mark_contamination(documents, benchmark, window).where("n_hit = 0"), documents)

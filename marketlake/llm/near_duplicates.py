@@ -51,7 +51,8 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
             np.searchsorted(keyed, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(64 - ROW_BITS)))
 
 
-def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices that ``shingle_sets`` can number the rows of."""
     for batch in batches:
         for part in row_slices(batch):
             for start in range(0, part.num_rows, (1 << ROW_BITS) - 1):
@@ -60,7 +61,7 @@ def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _signer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _few_rows(batches):
+        for part in few_rows(batches):
             elements, offsets = shingle_sets(part.column("text"), words)
             sizes = np.diff(offsets)
             slots = signatures(elements, offsets)
@@ -114,7 +115,7 @@ def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         table = table.sort_by("doc_id")
         ids = table.column("doc_id").to_numpy()
         sets, sizes = [], []
-        for part in _few_rows(table.combine_chunks().to_batches()):
+        for part in few_rows(table.combine_chunks().to_batches()):
             elements, offsets = shingle_sets(part.column("text"), words)
             sets.append(elements)
             sizes.append(np.diff(offsets))

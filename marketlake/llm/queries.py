@@ -10,13 +10,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, secrets, sentencepiece_codec, url_filter
+from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, page_language, secrets
+from . import sentencepiece_codec, site_quality, url_filter
 
 #: Hosts and paths whose pages are taken or left whatever their terms.
 SITE_RULES = tuple(url_filter.Rule(*r) for r in (
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
     ("net/es/", "block"), ("net/fr/", "block")))
 
+#: The host of a document's source, and its path with the language of that section.
+SITE_LEVELS = ("split_part(rest.source, '/', 1)", "concat_ws('/', split_part(rest.source, '/', 2), rest.lang)")
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -36,7 +40,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     return secrets.scan_secrets(table(spark, folder, "documents")).select(
-        "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS[:3]),
+        "rest.doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in secrets.KINDS[:3]),
         F.sha2(listed(of(*secrets.KINDS[:3])), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -49,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     marked = decontamination.mark_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return marked.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        "rest.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
@@ -58,6 +62,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"), words=2, percent=80)
 
 
+def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good, from its text and its site, and whether to keep it."""
+    scored = site_quality.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"), SITE_LEVELS)
+    return scored.select("rest.doc_id", "text_odds", "site_prior", "p_good", (F.col("p_good") >= 0.5).alias("kept"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page."""
+    return page_language.identify_languages(table(spark, folder, "pages"), table(spark, folder, "documents"))
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 50-byte strings that an earlier one has."""
     return interleave.remove_repeated_bytes(table(spark, folder, "documents")).select(

@@ -17,7 +17,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
+
+from .store import folded, unfolded
 
 KINDS = ("assign", "access", "hex", "key", "token")
 
@@ -122,11 +124,15 @@ def redacted(text: str, spans: list[Span], mark: str) -> str:
     return "".join(out) + text[at:]
 
 
+SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string>>"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
 
 def scan_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Each document row with ``spans`` of its secrets and the ``redacted`` text.
+    """Each document row with ``spans`` of its secrets and ``mark`` in their place.
+
+    Next to ``text``, which has the marks, and ``rest``, a struct of the other
+    columns, come ``spans``.
 
     Spans count code points, the end exclusive.  A NULL text has no spans and
     stays NULL.  Rows are judged one by one: a NULL or repeated ``doc_id``
@@ -138,9 +144,13 @@ def scan_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
             found = [find_secrets(t or "") for t in texts]
             clean = [redacted(t, s, mark) if s else t for t, s in zip(texts, found)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([[s._asdict() for s in x] for x in found], SPANS),
-                 pa.array(clean, pa.string())], names=["doc_id", "spans", "redacted"])
+                [pa.array(clean, pa.string()), batch.column("rest"),
+                 pa.array([[s._asdict() for s in x] for x in found], SPANS)], names=["text", "rest", "spans"])
+
+    rows = folded(documents)
+    return rows.mapInArrow(scan, rows.withColumn("spans", F.expr(f"cast(array() AS {SPANS_TYPE})")).schema)
+
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {id_type}, spans array<struct<start: bigint, end: bigint, kind: string>>, redacted string")
+def redact_documents(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """All documents and columns, with ``mark`` for every secret; ``n_chars`` follows the text."""
+    return unfolded(scan_secrets(documents, mark), documents, n_chars=F.length("text").cast("long"))

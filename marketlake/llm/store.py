@@ -1,8 +1,8 @@
-"""Intermediate tables in the session's shared checkpoint folder."""
+"""Tables between steps: stored ones, and rows that carry columns along."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlake.session import new_work_dir
 
@@ -16,3 +16,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def folded(documents: DataFrame) -> DataFrame:
+    """``text``, and all other columns in the struct ``rest``, where no name can clash."""
+    return documents.select("text", F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("rest"))
+
+
+def unfolded(rows: DataFrame, like: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``like`` from folded rows, with new values for some that it has."""
+    return rows.select(*(changed.get(c, F.col("text") if c == "text" else F.col("rest")[c]).alias(c) for c in like.columns))
