@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one round of array work takes at most, unless one row is longer.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 #: Words separated by a space or the control characters from tab to carriage return.
 SPACED = np.ones(256, bool)

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .arrays import SPACED, ranges, text_bytes, word_hashes, word_spans
-from .repeats import Symbols, covered, with_earlier_windows
+from .arrays import SPACED, ranges, row_slices, text_bytes, word_hashes, word_spans
+from .repeats import Symbols, binary_array, covered, with_earlier_windows
 
 
 def read_words(column: pa.Array) -> Symbols:
@@ -120,15 +120,19 @@ def remove_repeated_passages(documents: DataFrame, words: int = 13, gram: int =
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
-                own = (text or "").encode().split()
-                kept = [w for w, gone in zip(own, covered(len(own), repeats, words)) if not gone] if repeats else own
-                rows.append((len(own), len(own) - len(kept), b" ".join(kept).decode()))
-            sizes, removed, texts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(texts, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
+            for part in row_slices(batch):
+                data, at, rows, _ = read_words(part.column("text"))
+                gone = covered(rows, part.column("repeats"), words)
+                kept = np.repeat(~gone, np.diff(at))
+                left = np.flatnonzero(~gone)
+                last = np.searchsorted(left, rows[1:]) - 1             # the last word left of each row or one before
+                ends = left[last[last >= 0]]
+                kept[at[ends + 1] - 1] = False                         # no space after it
+                removed = np.diff(np.r_[0, np.cumsum(gone)][rows])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(rows)), pa.array(removed),
+                     binary_array(data, kept, at[rows]).cast(pa.binary()).cast(pa.string())],
+                    names=["doc_id", "n_words", "n_removed", "kept"])
 
     return with_earlier_windows(documents, read_words, first_documents(words), words, gram).mapInArrow(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

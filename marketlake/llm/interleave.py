@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .arrays import letter_values, ranges, text_bytes
-from .repeats import Symbols, covered, with_earlier_windows
+from .arrays import letter_values, ranges, row_slices, text_bytes
+from .repeats import Symbols, binary_array, covered, with_earlier_windows
 
 #: A byte that UTF-8 never uses; it ends every piece.
 END = 255
@@ -99,21 +99,19 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50, gram: int = 16
     """
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
-                data = (text or "").encode()
-                if not repeats:
-                    rows.append((len(data), [], data))
-                    continue
-                gone = covered(len(data), repeats, length)
-                edges = np.flatnonzero(np.diff(np.r_[False, gone, False])).reshape(-1, 2)
-                rows.append((len(data), [{"start": a, "end": b} for a, b in edges.tolist()],
-                             np.frombuffer(data, np.uint8)[~gone].tobytes()))
-            sizes, runs, kept = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()),
-                 pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
+            for part in row_slices(batch):
+                data, offsets = text_bytes(part.column("text"))
+                gone = covered(offsets, part.column("repeats"), length)
+                before, after = np.r_[False, gone[:-1]], np.r_[gone[1:], False]
+                first, last = offsets[:-1][np.diff(offsets) > 0], offsets[1:][np.diff(offsets) > 0] - 1
+                before[first] = after[last] = False                    # runs end with their text
+                starts, ends = np.flatnonzero(gone & ~before), np.flatnonzero(gone & ~after) + 1
+                at = np.searchsorted(starts, offsets)
+                origin = np.repeat(offsets[:-1], np.diff(at))
+                runs = pa.StructArray.from_arrays([pa.array(starts - origin), pa.array(ends - origin)], ["start", "end"])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.diff(offsets)), pa.ListArray.from_arrays(at.astype(np.int32), runs),
+                     binary_array(data, ~gone, offsets).cast(pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
     return with_earlier_windows(documents, read_bytes, first_documents(length), length, gram).mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary")

@@ -1,17 +1,18 @@
 """Homomorphic fingerprints of documents as multisets of paragraphs.
 
-Every paragraph is hashed to a wide vector of signs, scaled by the square root
-of its length; a fingerprint is the sum of its paragraphs' vectors modulo 2**16.
+Every sentence of a paragraph is hashed to a wide vector of signs, scaled by the
+square root of its length, and a paragraph's vector is their sum; a fingerprint is the sum of its paragraphs' vectors modulo 2**16.
 The order of paragraphs does not matter, and a paragraph is inserted or deleted
 by adding or subtracting its vector.  Equal multisets have equal fingerprints.
-Because the signs of different paragraphs are independent, the squared length of
-the difference of two fingerprints estimates how many characters lie in
-paragraphs that only one of the documents has.
+Because the signs of different sentences are independent, the squared length of
+the difference of two fingerprints estimates how much text lies in sentences that
+only one of the documents has.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,16 +23,18 @@ from pyspark.sql import DataFrame, functions as F
 #: Sums modulo 2**16 that make up a fingerprint: one bit of SHA-256 each.
 LANES = 256
 
+SENTENCE_END = re.compile(r"(?<=[.!?|]) ")
+
 
 def vectors(paragraphs: list[str]) -> np.ndarray:
-    """The summed vectors of some paragraphs; blank ones count for nothing."""
-    encoded = [p.encode() for p in map(str.strip, paragraphs) if p]
+    """The summed vectors of some paragraphs, sentence by sentence; blank ones count for nothing."""
+    encoded = [s.encode() for p in paragraphs for s in SENTENCE_END.split(p) if s and not s.isspace()]
     if not encoded:
         return np.zeros(LANES, np.uint16)
     digests = np.frombuffer(b"".join(hashlib.sha256(p).digest() for p in encoded), np.uint8)
-    signs = np.unpackbits(digests).reshape(-1, LANES).astype(np.int64) * 2 - 1
-    weights = np.sqrt([len(p) for p in encoded]).round().astype(np.int64)
-    return (weights @ signs).astype(np.uint16)
+    signs = np.unpackbits(digests).reshape(-1, LANES).astype(np.float64) * 2 - 1
+    weights = np.sqrt([len(p) for p in encoded]).round()
+    return (weights @ signs).astype(np.int64).astype(np.uint16)
 
 
 def fingerprint(text: str | None) -> np.ndarray:

@@ -22,14 +22,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from .arrays import gram_hashes, ranges, row_slices, word_hashes
 
 #: Bits of a packed value that hold a position in a slice of texts.
 PLACE_BITS = 28
-#: Anchors or pieces that a task gathers before it sends them on.
+#: Anchors that a task gathers before it sends them on.
 GATHERED = 1 << 20
+#: Bytes of pieces that it gathers.
+SENT_BYTES = 8 << 20
 
 
 class Symbols(NamedTuple):
@@ -147,25 +150,39 @@ PIECE_COLUMNS = ("keys", "docs", "versions", "starts", "windows", "sizes")
 
 
 def _send_pieces(read: Reader, window: int, gram: int, tasks: int):
+    def wanted_pieces(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        symbols = read(part.column("text"))
+        pieces = cut(symbols, window, gram)
+        task, key = _keys(pieces.anchor, tasks)
+        wanted = np.isin(key, np.unique(part.column("anchors").flatten().to_numpy(zero_copy_only=False)))
+        pieces, task, key = Pieces(*(x[wanted] for x in pieces)), task[wanted], key[wanted]
+        begin = symbols.at[pieces.start]
+        size = symbols.at[pieces.start + pieces.windows + window - 1] - begin
+        doc, version = (part.column(c).to_numpy(zero_copy_only=False)[pieces.row] for c in ("doc_id", "version"))
+        return (task, symbols.data[ranges(begin, size)], key, doc, version,
+                (pieces.start - symbols.rows[pieces.row]).astype(np.int32), pieces.windows.astype(np.int32), size.astype(np.int32))
+
+    def sent(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        task, content, *values = (np.concatenate(x) for x in zip(*held))
+        size = values[-1].astype(np.int64)
+        begin = np.cumsum(size) - size
+        for t, own in _by_task(task):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([t], pa.int32()), *(pa.array([_planes(v[own])], pa.binary()) for v in values),
+                 pa.array([content[ranges(begin[own], size[own])].tobytes()], pa.binary())],
+                names=["task", *PIECE_COLUMNS, "content"])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for part in row_slices(batch, limit=8 << 20):
-                symbols = read(part.column("text"))
-                pieces = cut(symbols, window, gram)
-                task, key = _keys(pieces.anchor, tasks)
-                wanted = np.isin(key, np.unique(part.column("anchors").flatten().to_numpy(zero_copy_only=False)))
-                pieces, task, key = Pieces(*(x[wanted] for x in pieces)), task[wanted], key[wanted]
-                begin = symbols.at[pieces.start]
-                size = symbols.at[pieces.start + pieces.windows + window - 1] - begin
-                doc, version = (part.column(c).to_numpy(zero_copy_only=False)[pieces.row] for c in ("doc_id", "version"))
-                values = (key, doc, version, (pieces.start - symbols.rows[pieces.row]).astype(np.int32),
-                          pieces.windows.astype(np.int32), size.astype(np.int32))
-                rows = [(t, *(_planes(v[own]) for v in values), symbols.data[ranges(begin[own], size[own])].tobytes())
-                        for t, own in _by_task(task)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.int32() if not i else pa.binary()) for i, c in enumerate(zip(*rows))],
-                        names=["task", *PIECE_COLUMNS, "content"])
+            for part in row_slices(batch):
+                held.append(wanted_pieces(part))
+                size += len(held[-1][1])
+                if size > SENT_BYTES:
+                    yield from sent(held)
+                    held, size = [], 0
+        if held:
+            yield from sent(held)
     return send
 
 
@@ -239,10 +256,19 @@ def with_earlier_windows(documents: DataFrame, read: Reader, index: Index, windo
     return rows.join(found, "doc_id", "left").select("doc_id", "text", own.alias("repeats"))
 
 
-def covered(count: int, repeats: list[dict] | None, window: int) -> np.ndarray:
-    """Which of a text's symbols lie in one of the repeated windows."""
-    change = np.zeros(count + 1, np.int64)
-    for run in repeats or ():
-        change[run["start"]] += 1
-        change[run["start"] + run["windows"] + window - 1] -= 1
+def covered(rows: np.ndarray, repeats: pa.Array, window: int) -> np.ndarray:
+    """Which symbols of some rows lie in one of their repeated windows."""
+    runs = repeats.flatten()
+    counts = pc.fill_null(pc.list_value_length(repeats), 0).to_numpy(zero_copy_only=False)
+    start = np.repeat(rows[:-1], counts) + runs.field("start").to_numpy(zero_copy_only=False)
+    change = np.zeros(rows[-1] + 1, np.int64)
+    np.add.at(change, start, 1)
+    np.add.at(change, start + runs.field("windows").to_numpy(zero_copy_only=False) + window - 1, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def binary_array(data: np.ndarray, kept: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The kept bytes of each row."""
+    ends = np.r_[0, np.cumsum(kept)][offsets]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1,
+                                 [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[kept])])
