@@ -33,6 +33,8 @@ PLACE_BITS = 28
 GATHERED = 1 << 20
 #: Bytes of pieces that it gathers.
 SENT_BYTES = 8 << 20
+#: Bytes of pieces that one index holds, unless one anchor has more.
+INDEXED_BYTES = 1 << 20
 
 
 class Symbols(NamedTuple):
@@ -202,9 +204,12 @@ def _earlier(index: Index):
 
         texts_of_key = np.unique(key[one], return_inverse=True, return_counts=True)
         contested = np.flatnonzero(texts_of_key[2][texts_of_key[1]] > 1)      # texts whose anchor has others
+        contested = contested[np.argsort(key[one[contested]], kind="stable")]
         at = one[contested]
-        offsets = np.r_[0, np.cumsum(size[at], dtype=np.int64)]
-        minima = index(content[ranges((ends - size)[at], size[at].astype(np.int64))], offsets, earliest[contested])
+        minima = np.concatenate([np.zeros(0, np.int64), *(
+            index(content[ranges((ends - size)[at[lo:hi]], size[at[lo:hi]].astype(np.int64))],
+                  np.r_[0, np.cumsum(size[at[lo:hi]], dtype=np.int64)], earliest[contested[lo:hi]])
+            for lo, hi in _whole_keys(key[at], size[at]))])
 
         plain = np.ones(len(one), bool)
         plain[contested] = False
@@ -225,6 +230,15 @@ def _earlier(index: Index):
     return find
 
 
+def _whole_keys(key: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Runs of sorted keys with about ``INDEXED_BYTES`` of text each, no key in two of them."""
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+    before = np.r_[0, np.cumsum(size, dtype=np.int64)][first]
+    cuts = first[np.flatnonzero(np.diff(before // INDEXED_BYTES)) + 1]
+    edges = [0, *cuts.tolist(), len(key)] if len(key) else [0]
+    yield from zip(edges[:-1], edges[1:])
+
+
 def _runs_of_bytes(ends: np.ndarray, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
     cuts = np.r_[0, np.flatnonzero(np.diff(ends // limit)) + 1, len(ends)] if len(ends) else np.zeros(1, int)
     yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
