@@ -1,9 +1,9 @@
 """Remove repeated byte strings, found by merging Burrows-Wheeler transforms.
 
-The pieces of text that may repeat are split into shards.  Each shard is sorted
+The pieces of text that may repeat are split into two shards.  Each shard is sorted
 and transformed on its own; the transforms are then merged by refining how their
-rows interleave, one symbol further each round, without sorting the suffixes of
-all shards again.  Rows that agree in a whole window end up side by side.
+rows interleave, a few bytes further each round, without sorting the suffixes of
+both shards again.  Rows that agree in a whole window end up side by side.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from .repeats import Symbols, binary_array, covered, with_earlier_windows
 
 #: A byte that UTF-8 never uses; it ends every piece.
 END = 255
-#: Bytes of a shard.
-SHARD = 1 << 16
+#: Bytes that a round of the merge sorts by.
+STEP = 2
+#: Neighbours that are compared at once.
+COMPARED = 1 << 16
 
 
 def read_bytes(column: pa.Array) -> Symbols:
@@ -30,26 +32,39 @@ def read_bytes(column: pa.Array) -> Symbols:
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of a shard's suffixes in the order of their first ``depth`` bytes."""
+    if not len(text):
+        return np.zeros(0, np.int64)
     around = np.resize(text, len(text) + depth)          # the text is read as a circle
     keys = np.lib.stride_tricks.sliding_window_view(around, depth)[:len(text)]
     return np.argsort(np.ascontiguousarray(keys).view(f"S{depth}").reshape(-1), kind="stable")
 
 
-def interleave(transforms: list[np.ndarray], rounds: int) -> np.ndarray:
-    """Rows of the transforms, end to end, in merged order after so many symbols."""
-    symbols = np.concatenate(transforms)
-    kind = np.uint8 if len(transforms) < 256 else np.uint16
-    shard = np.repeat(np.arange(len(transforms), dtype=kind), [len(t) for t in transforms])
-    row = np.arange(len(symbols))
+def interleave(first: np.ndarray, second: np.ndarray, rounds: int) -> np.ndarray:
+    """Rows of two transforms, one after the other, in merged order.
+
+    A transform holds, for each suffix in sorted order, the ``STEP`` bytes before
+    it as one number.  Each round sorts the merged rows by ``STEP`` more bytes; it
+    only moves the marks that say which transform the next row comes from.
+    """
+    symbols = np.concatenate([first, second])
+    later = np.arange(len(symbols)) >= len(first)
+    row = np.arange(len(symbols), dtype=np.int32)
     for _ in range(rounds):
-        refined = shard[np.argsort(symbols[row], kind="stable")]
-        if np.array_equal(refined, shard):
+        refined = later[np.argsort(symbols[row], kind="stable")]
+        if np.array_equal(refined, later):
             break
-        shard = refined
-        row[np.argsort(shard, kind="stable")] = np.arange(len(symbols))
+        later = refined
+        row[later] = np.arange(len(first), len(symbols), dtype=np.int32)
+        row[~later] = np.arange(len(first), dtype=np.int32)
     return row
 
 
+def transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The Burrows-Wheeler transform of a circular text over pairs of bytes."""
+    last, before = np.roll(text, 1).astype(np.uint16), np.roll(text, 2).astype(np.uint16)
+    return ((before << np.uint16(8)) | last)[order]
+
+
 def first_documents(window: int):
     def index(content: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
         """The first document that has each window of the pieces."""
@@ -61,12 +76,11 @@ def first_documents(window: int):
         inside = np.ones(len(text), bool)
         inside[ends] = False
         text[inside] = content
-        shard_size = max(SHARD, len(text) // 60_000)
-        cuts = np.unique(np.r_[0, ends[np.flatnonzero(np.diff(ends // shard_size))] + 1, len(text)])
-        orders = [lo + suffix_order(text[lo:hi], int(sizes.max()) + 1) for lo, hi in zip(cuts[:-1], cuts[1:])]
-        before = np.r_[text[-1:], text[:-1]]
-        before[cuts[:-1]] = END
-        place = np.concatenate(orders)[interleave([before[o] for o in orders], window)]
+        middle = ends[len(ends) // 2 - 1] + 1 if len(ends) > 1 else len(text)
+        shards = text[:middle], text[middle:]
+        orders = [suffix_order(shard, int(sizes.max()) + 1) for shard in shards]
+        merged = interleave(*map(transform, shards, orders), -(-window // STEP))
+        place = np.r_[orders[0], middle + orders[1]][merged]
 
         starts = ranges(offsets[:-1] + np.arange(len(sizes)), sizes - window + 1)
         is_start = np.zeros(len(text), bool)
@@ -74,9 +88,9 @@ def first_documents(window: int):
         place = place[is_start[place]]
         windows = np.lib.stride_tricks.sliding_window_view(text, window)
         differs = np.ones(len(place), bool)
-        for lo in range(1, len(place), SHARD):           # common prefixes of neighbours
-            rows = place[lo - 1:lo + SHARD]
-            differs[lo:lo + SHARD] = (windows[rows[1:]] != windows[rows[:-1]]).any(axis=1)
+        for lo in range(1, len(place), COMPARED):           # common prefixes of neighbours
+            rows = place[lo - 1:lo + COMPARED]
+            differs[lo:lo + COMPARED] = (windows[rows[1:]] != windows[rows[:-1]]).any(axis=1)
         first = np.flatnonzero(differs)
         owner = np.zeros(len(text), np.int64)
         owner[starts] = np.repeat(docs, sizes - window + 1)

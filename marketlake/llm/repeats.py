@@ -171,13 +171,13 @@ def _send_pieces(read: Reader, window: int, gram: int, tasks: int):
         for t, own in _by_task(task):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([t], pa.int32()), *(pa.array([_planes(v[own])], pa.binary()) for v in values),
-                 pa.array([content[ranges(begin[own], size[own])].tobytes()], pa.binary())],
+                 pa.array([pa.compress(content[ranges(begin[own], size[own])].tobytes(), "zstd", asbytes=True)], pa.binary())],
                 names=["task", *PIECE_COLUMNS, "content"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for part in row_slices(batch):
+            for part in row_slices(batch.filter(batch.column("anchors").is_valid())):
                 held.append(wanted_pieces(part))
                 size += len(held[-1][1])
                 if size > SENT_BYTES:
@@ -193,8 +193,11 @@ def _earlier(index: Index):
         """Runs of windows, among the pieces of one task, that an earlier document has."""
         key, doc, version, start, windows, size = (
             _from_planes(table.column(c), t) for c, t in zip(PIECE_COLUMNS, (np.int64,) * 3 + (np.int32,) * 3))
-        content = np.frombuffer(b"".join(table.column("content").to_pylist()), np.uint8)
         ends = np.cumsum(size, dtype=np.int64)
+        rows = np.cumsum([len(x) // 4 for x in table.column("sizes").to_pylist()])
+        content = np.frombuffer(b"".join(
+            pa.decompress(x, int(n), "zstd", asbytes=True)
+            for x, n in zip(table.column("content").to_pylist(), np.diff(np.r_[0, ends[rows - 1]]))), np.uint8)
         hashes = np.concatenate([np.zeros(0, np.uint64), *(
             word_hashes(content[ends[lo] - size[lo]:ends[hi - 1]], (ends - size)[lo:hi] - (ends - size)[lo], ends[lo:hi] - (ends - size)[lo])
             for lo, hi in _runs_of_bytes(ends))])
@@ -261,7 +264,8 @@ def with_earlier_windows(documents: DataFrame, read: Reader, index: Index, windo
                .groupBy("task").applyInArrow(_repeated, "doc_id bigint, anchor bigint")
                .groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
     columns = ", ".join(f"{c} binary" for c in (*PIECE_COLUMNS, "content"))
-    found = (rows.join(anchors, "doc_id")
+    # Both joins keep all rows, so that Spark moves the texts once and reads them twice.
+    found = (rows.join(anchors, "doc_id", "left")
              .mapInArrow(_send_pieces(read, window, gram, tasks), f"task int, {columns}")
              .groupBy("task").applyInArrow(_earlier(index), "doc_id bigint, version bigint, start int, windows int")
              .groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "windows")).alias("found")))

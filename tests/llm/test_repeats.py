@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
-
 from marketlake.llm.automaton import SuffixAutomaton, remove_repeated_passages
-from marketlake.llm.interleave import interleave, remove_repeated_bytes, suffix_order
+from marketlake.llm.interleave import interleave, remove_repeated_bytes, suffix_order, transform
 
 from .conftest import ODD_TEXTS
 
@@ -62,15 +60,15 @@ def test_no_rows(table):
     assert remove_repeated_passages(table([])).collect() == []
 
 
-@pytest.mark.parametrize("shards", [1, 2, 5])
-def test_merged_transforms_are_sorted(shards):
-    rng = np.random.default_rng(shards)
-    texts = [np.r_[rng.integers(97, 100, rng.integers(5, 60)), 255].astype(np.uint8) for _ in range(shards)]
-    orders = [suffix_order(t, 80) for t in texts]
-    before = [np.r_[t[-1:], t[:-1]][o] for t, o in zip(texts, orders)]
-    suffixes = [bytes(np.resize(t[i:], len(t) - i)).split(b"\xff")[0] for t, o in zip(texts, orders) for i in o]
-    merged = [suffixes[i] for i in interleave(before, 80)]
-    assert merged == sorted(merged, key=lambda s: s + b"\xff")
+def test_merged_transforms_are_sorted():
+    rng = np.random.default_rng(1)
+    for pieces in (1, 2, 7):
+        texts = [np.concatenate([np.r_[rng.integers(97, 99, rng.integers(5, 60)), 255] for _ in range(pieces)]).astype(np.uint8)
+                 for _ in range(2)]
+        orders = [suffix_order(t, 80) for t in texts]
+        suffixes = [bytes(t[i:]).split(b"\xff")[0] for t, o in zip(texts, orders) for i in o]
+        merged = [suffixes[i] for i in interleave(*map(transform, texts, orders), 40)]
+        assert merged == sorted(merged, key=lambda s: s + b"\xff")
 
 
 def test_automaton_knows_the_first_document_of_every_window():
