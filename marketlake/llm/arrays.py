@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that one round of array work takes at most, unless one row is longer.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Words separated by a space or the control characters from tab to carriage return.
 SPACED = np.ones(256, bool)
@@ -73,12 +73,17 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 
 @cache
-def _powers(base: int, bits: int) -> np.ndarray:
+def _table(base: int, bits: int) -> np.ndarray:
     factors = np.full(1 << bits, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64."""
+    return _table(base, max(count.bit_length(), 20))[:count]
+
+
 @cache
 def letter_values(lower: bool = False) -> np.ndarray:
     """A random 64-bit value for each byte; ``lower`` gives A-Z those of a-z."""
@@ -91,20 +96,18 @@ def letter_values(lower: bool = False) -> np.ndarray:
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each byte span; ``lower`` reads A-Z as a-z."""
-    bits = max(len(data), 1).bit_length()
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letter_values(lower)[data] * _powers(_BASE, bits)[:len(data)], out=sums[1:])
-    spans = (sums[ends] - sums[starts]) * _powers(_INVERSE, bits)[starts]
+    np.cumsum(letter_values(lower)[data] * _powers(_BASE, len(data)), out=sums[1:])
+    spans = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
     return mix(spans + (ends - starts).astype(np.uint64))
 
 
 def gram_hashes(hashes: np.ndarray, gram: int) -> np.ndarray:
     """A 64-bit hash of every ``gram`` consecutive symbols, given a hash of each symbol."""
-    bits = max(len(hashes), 1).bit_length()
     sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * _powers(_BASE, bits)[:len(hashes)], out=sums[1:])
+    np.cumsum(hashes * _powers(_BASE, len(hashes)), out=sums[1:])
     spans = sums[gram:] - sums[:-gram]
-    return mix(spans * _powers(_INVERSE, bits)[:len(spans)])
+    return mix(spans * _powers(_INVERSE, len(spans)))
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

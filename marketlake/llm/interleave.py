@@ -100,7 +100,7 @@ def first_documents(window: int):
     return index
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 50, gram: int = 16) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, length: int = 50, gram: int = 20) -> DataFrame:
     """Each text without the bytes of any ``length``-byte string that an earlier document has.
 
     Documents are ordered by ``doc_id``.  Returns ``doc_id``, ``n_bytes``,
