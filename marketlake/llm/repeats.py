@@ -34,7 +34,7 @@ GATHERED = 1 << 20
 #: Bytes of pieces that it gathers.
 SENT_BYTES = 8 << 20
 #: Bytes of pieces that one index holds, unless one anchor has more.
-INDEXED_BYTES = 1 << 19
+INDEXED_BYTES = 1 << 17
 
 
 class Symbols(NamedTuple):
@@ -242,7 +242,7 @@ def _whole_keys(key: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from zip(edges[:-1], edges[1:])
 
 
-def _runs_of_bytes(ends: np.ndarray, limit: int = 1 << 19) -> Iterator[tuple[int, int]]:
+def _runs_of_bytes(ends: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     cuts = np.r_[0, np.flatnonzero(np.diff(ends // limit)) + 1, len(ends)] if len(ends) else np.zeros(1, int)
     yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
 
