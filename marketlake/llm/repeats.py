@@ -188,7 +188,22 @@ def _send_pieces(read: Reader, window: int, gram: int, tasks: int):
     return send
 
 
-def _earlier(index: Index):
+def _earlier(read: Reader, window: int, index: Index):
+    def indexed(content: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """What the index says of all windows; pieces of which no window recurs are not indexed."""
+        hashes, counts = _window_hashes(read, window, content, offsets)
+        order = np.argsort(hashes)
+        same = hashes[order][1:] == hashes[order][:-1]
+        recurs = np.zeros(len(hashes), bool)
+        recurs[order[1:][same]] = recurs[order[:-1][same]] = True
+        owner = np.repeat(np.arange(len(docs)), counts)
+        shares = np.bincount(owner[recurs], minlength=len(docs)) > 0
+        minima = docs[owner]
+        if shares.any():
+            sizes = np.diff(offsets)[shares]
+            minima[shares[owner]] = index(content[ranges(offsets[:-1][shares], sizes)], np.r_[0, np.cumsum(sizes)], docs[shares])
+        return minima
+
     def find(table: pa.Table) -> pa.Table:
         """Runs of windows, among the pieces of one task, that an earlier document has."""
         key, doc, version, start, windows, size = (
@@ -210,8 +225,8 @@ def _earlier(index: Index):
         contested = contested[np.argsort(key[one[contested]], kind="stable")]
         at = one[contested]
         minima = np.concatenate([np.zeros(0, np.int64), *(
-            index(content[ranges((ends - size)[at[lo:hi]], size[at[lo:hi]].astype(np.int64))],
-                  np.r_[0, np.cumsum(size[at[lo:hi]], dtype=np.int64)], earliest[contested[lo:hi]])
+            indexed(content[ranges((ends - size)[at[lo:hi]], size[at[lo:hi]].astype(np.int64))],
+                    np.r_[0, np.cumsum(size[at[lo:hi]], dtype=np.int64)], earliest[contested[lo:hi]])
             for lo, hi in _whole_keys(key[at], size[at]))])
 
         plain = np.ones(len(one), bool)
@@ -242,6 +257,17 @@ def _whole_keys(key: np.ndarray, size: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from zip(edges[:-1], edges[1:])
 
 
+def _window_hashes(read: Reader, window: int, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every window of some pieces, and how many each piece has."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for lo, hi in _runs_of_bytes(offsets[1:]):
+        part = slice(offsets[lo], offsets[hi])
+        symbols = read(binary_array(content[part], np.ones(part.stop - part.start, bool), offsets[lo:hi + 1] - part.start))
+        counts.append(np.diff(symbols.rows) - window + 1)
+        hashes.append(gram_hashes(symbols.hashes, window)[ranges(symbols.rows[:-1], counts[-1])])
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
 def _runs_of_bytes(ends: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     cuts = np.r_[0, np.flatnonzero(np.diff(ends // limit)) + 1, len(ends)] if len(ends) else np.zeros(1, int)
     yield from zip(cuts[:-1].tolist(), cuts[1:].tolist())
@@ -267,7 +293,7 @@ def with_earlier_windows(documents: DataFrame, read: Reader, index: Index, windo
     # Both joins keep all rows, so that Spark moves the texts once and reads them twice.
     found = (rows.join(anchors, "doc_id", "left")
              .mapInArrow(_send_pieces(read, window, gram, tasks), f"task int, {columns}")
-             .groupBy("task").applyInArrow(_earlier(index), "doc_id bigint, version bigint, start int, windows int")
+             .groupBy("task").applyInArrow(_earlier(read, window, index), "doc_id bigint, version bigint, start int, windows int")
              .groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "windows")).alias("found")))
     own = F.transform(F.filter("found", lambda r: r["version"] == F.col("version")),
                       lambda r: F.struct(r["start"].alias("start"), r["windows"].alias("windows")))
