@@ -78,9 +78,9 @@ def _signer(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return sign
 
 
-def links_between(elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray,
-                  percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of sets, one in ``left`` and one in ``right``, that join all similar ones.
+def joined_sets(elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray,
+                  percent: int) -> np.ndarray:
+    """For each set, the first set that similar pairs between ``left`` and ``right`` lead to.
 
     The sets are compared through the sets that hold each element.  After the
     first set, those linked with it need no comparison among themselves, so only
@@ -93,7 +93,7 @@ def links_between(elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, r
     holders = owner[kept][np.argsort(element[kept], kind="stable")]
     holds = np.bincount(element[kept], minlength=element.max(initial=-1) + 1)
     first = np.cumsum(holds) - holds
-    settled = np.zeros(len(sizes), bool)
+    settled, group = np.zeros(len(sizes), bool), np.arange(len(sizes))
     order = np.flatnonzero(left)
     for number, x in enumerate(order):
         if settled[x]:
@@ -105,8 +105,10 @@ def links_between(elements: np.ndarray, offsets: np.ndarray, left: np.ndarray, r
         similar[x] = False
         if not number and right[order].all():
             settled = similar.copy()
-        for y in np.flatnonzero(similar):
-            yield int(x), int(y)
+        similar[x] = True
+        roots = np.unique(group[similar])
+        group[np.isin(group, roots)] = roots[0]
+    return group
 
 
 def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
@@ -123,9 +125,9 @@ def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         block = table.column("block").to_numpy()
         left = block == block.min()
         right = left if left.all() else ~left
-        pairs = list(links_between(np.concatenate(sets), offsets, left, right, percent))
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        return pa.table({"a": ids[a], "b": ids[b]})
+        group = joined_sets(np.concatenate(sets), offsets, left, right, percent)
+        linked = group != np.arange(len(group))
+        return pa.table({"a": ids[group[linked]], "b": ids[linked]})
     return link
 
 
@@ -161,7 +163,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     meeting = F.explode(F.transform(others, lambda o: F.struct(F.least(o, "block").alias("i"), F.greatest(o, "block").alias("j"))))
     member = member.select(F.col("node").alias("doc_id"), "component", "block", meeting.alias("meet"))
-    links = (rows.where("doc_id IS NOT NULL").join(member, "doc_id")
+    links = (rows.where("doc_id IS NOT NULL").join(member.hint("merge"), "doc_id")   # members grow with the documents
              .select("component", "meet", "block", F.col("doc_id").cast("long"), "text")
              .groupBy("component", "meet").applyInArrow(_linker(words, percent), "a bigint, b bigint"))
     groups = stored(connected_components(links.union(same)), "groups")
