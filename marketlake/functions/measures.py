@@ -28,9 +28,8 @@ def money_sum(c) -> Column:
 def percent_half_up(part, whole, decimals: int = 2) -> Column:
     """part * 100 / whole rounded half-up to ``decimals``, for counts >= 0."""
     scale = 10 ** decimals
-    p, w = _col(part).cast("long"), _col(whole).cast("long")
-    n, d = p * (200 * scale) + w, w * 2
-    units = ((n - n % d) / d).cast("long")  # exact integer floor division
+    p, w = (_col(c).cast("decimal(20,0)") for c in (part, whole))
+    units = F.call_function("div", p * (200 * scale) + w, w * 2)  # exact integer division
     return F.when(w > 0, units.cast("double") / F.lit(float(scale)))
 
 

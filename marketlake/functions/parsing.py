@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text shapes.
-INT_PATTERN = r"^-?[0-9]+$"
-SIGNED_INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DATE_OR_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# Accepted text shapes; \z, unlike $, does not match before a final line break.
+INT_PATTERN = r"^-?[0-9]+\z"
+SIGNED_INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DATE_OR_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c) -> Column:

@@ -43,10 +43,10 @@ def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 def _publish_all(spark: SparkSession, root: str) -> None:
     catalog.publish_layer(spark, pipeline.SILVER_DB,
                           {f"silver_{n}": f"{root}/silver/{n}" for n in SOURCE_TABLES},
-                          f"{root}/silver/_catalog")
+                          pipeline.declared_schemas(spark), f"{root}/silver/_catalog")
     catalog.publish_layer(spark, pipeline.GOLD_DB,
                           {n: f"{root}/gold/{n}" for n in pipeline.GOLD_TABLES},
-                          f"{root}/gold/_catalog")
+                          pipeline.declared_schemas(spark), f"{root}/gold/_catalog")
 
 
 def publish_external_tables(spark: SparkSession, source_dir: str) -> DataFrame:

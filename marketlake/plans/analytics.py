@@ -198,7 +198,7 @@ def review_answer_hours_by_score(silver_reviews_df: DataFrame) -> DataFrame:
                               F.col("review_answer_timestamp"))
     return (silver_reviews_df.groupBy("review_score")
             .agg(F.count("*").alias("reviews"), F.count_if(both).alias("answered"),
-                 F.sum(micros).alias("_us"))
+                 F.sum(micros.cast("decimal(20,0)")).alias("_us"))
             .select("review_score", "reviews", "answered",
                     F.when(F.col("answered") > 0,
                            F.col("_us").cast("double") / F.col("answered") / F.lit(3.6e9))

@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators.quality import audit_metrics
 from marketlake.plans import catalog
@@ -76,6 +77,14 @@ def stored_counts(spark: SparkSession, paths: Mapping[str, str], layer: str | No
     return out if layer else out.drop("layer")
 
 
+def declared_schemas(spark: SparkSession) -> dict[str, T.StructType]:
+    """Columns of every silver and gold table by its published name, as the
+    plans derive them from the declared source tables."""
+    silver = silver_tables({n: spark.createDataFrame([], s.schema) for n, s in SOURCE_TABLES.items()})
+    return ({f"silver_{n}": df.schema for n, df in silver.items()}
+            | {n: df.schema for n, df in gold_tables(silver).items()})
+
+
 def audit_layer(tables: Mapping[str, DataFrame], stage: str) -> DataFrame:
     """Duplicate-key and missing-value audit of the five tables."""
     return reduce(DataFrame.unionByName, [
@@ -94,7 +103,7 @@ def bronze_to_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silve
     paths = store_tables(silver_tables(dict(bronze), dedup_reviews), silver_root)
     write_parquet(audit_layer(read_tables(spark, paths), "after"), f"{audit_root}/after")
     catalog.publish_layer(spark, db, {f"silver_{n}": p for n, p in paths.items()},
-                          f"{silver_root}/_catalog")
+                          declared_schemas(spark), f"{silver_root}/_catalog")
     return stored_counts(spark, paths)
 
 
@@ -104,7 +113,7 @@ def silver_to_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_ro
     publish them in ``db``.  Returns (table_name, rows)."""
     guard_not_reading(silver, gold_root)
     paths = store_tables(gold_tables(dict(silver)), gold_root)
-    catalog.publish_layer(spark, db, paths, f"{gold_root}/_catalog")
+    catalog.publish_layer(spark, db, paths, declared_schemas(spark), f"{gold_root}/_catalog")
     return stored_counts(spark, paths)
 
 

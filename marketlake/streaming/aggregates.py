@@ -18,11 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake.functions.measures import wall_clock, wall_clock_instant
 
 
+#: Files are read however late they arrive; Spark's own limit is a week.
+ANY_AGE = "36500d"
+
+
 def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
                    max_files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of a folder as a stream, oldest first, with a bound on
     files per batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
             .parquet(folder))
 
 

@@ -28,10 +28,15 @@ from marketlake.sources.landing import (
     bad_records, classify_records, first_deliveries, good_records, latest_updates,
     relative_file_name, upsert,
 )
+from marketlake.streaming.aggregates import ANY_AGE
 from marketlake.specs import REVIEWS, TableSpec, spec_for_source
 
 BATCH = "batch_id"
 BUCKET = "key_bucket"
+BUCKETS = "key_buckets"
+#: When and by which file a row of an upserted table was delivered.
+DELIVERED = T.StructField("delivered", T.StructType([
+    T.StructField("arrived_at", T.TimestampNTZType()), T.StructField("file_id", T.LongType())]))
 DEFAULT_BUCKETS = 64
 
 
@@ -46,7 +51,7 @@ def csv_file_stream(spark: SparkSession, zone: str, source_table: str,
     return (spark.readStream.schema(schema).options(**DELIMITED_OPTIONS)
             .option("header", True).option("multiLine", True)
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
             .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
             .csv(folder)
             .withColumn("file_name", relative_file_name(F.col("_metadata.file_path"), zone)))
@@ -99,16 +104,27 @@ def key_bucket(key: str, buckets: int) -> F.Column:
 
 
 def _read_buckets(spark: SparkSession, path: str, schema: T.StructType,
-                  buckets: list[int]) -> DataFrame:
+                  touched: list[int], buckets: int) -> DataFrame:
+    """Some buckets of a stored table.  Only a missing folder is an empty table;
+    columns that the files lack are NULL."""
+    schema = T.StructType(schema.fields + [T.StructField(c, T.IntegerType()) for c in (BUCKETS, BUCKET)])
     try:
-        return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)).select(*schema.names, BUCKET)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]))
+        table = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema).drop(BUCKETS)
+    if not table.where(F.col(BUCKETS) != buckets).isEmpty():
+        raise ValueError(f"{path} is stored in another number of buckets than {buckets}; "
+                         "create it anew to change that")
+    return table.where(F.col(BUCKET).isin(touched)).drop(BUCKETS)
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+def _overwrite_buckets(df: DataFrame, path: str, buckets: int) -> None:
+    """Replace the buckets of ``df``, each written by a few tasks."""
+    (df.withColumn(BUCKETS, F.lit(buckets)).repartition(BUCKET)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKETS, BUCKET).parquet(path))
 
 
 def merge_into_buckets(spark: SparkSession, path: str, schema: T.StructType, key: str,
@@ -121,19 +137,19 @@ def merge_into_buckets(spark: SparkSession, path: str, schema: T.StructType, key
     touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
     if not touched:
         return None
-    current = _read_buckets(spark, path, schema, touched)
+    current = _read_buckets(spark, path, schema, touched, buckets)
     merged = merge(current, changes).select(*schema.names, BUCKET).checkpoint(eager=True)
-    _overwrite_buckets(merged, path)
+    _overwrite_buckets(merged, path, buckets)
     return merged
 
 
 def create_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store a table bucketed by a hash of ``key`` (one folder per bucket)."""
-    _overwrite_buckets(df.withColumn(BUCKET, key_bucket(key, buckets)), path)
+    _overwrite_buckets(df.withColumn(BUCKET, key_bucket(key, buckets)), path, buckets)
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    return spark.read.option("mergeSchema", True).parquet(path).drop(BUCKET, BUCKETS, DELIVERED.name)
 
 
 def maintain_silver_reviews(spark: SparkSession, zone: str, state: str, silver: str,
@@ -162,7 +178,7 @@ def maintain_silver_reviews(spark: SparkSession, zone: str, state: str, silver:
                                     merge, buckets)
         classified.unpersist()
         if merged is not None:
-            _overwrite_buckets(fill_review_text(merged), silver)
+            _overwrite_buckets(fill_review_text(merged), silver, buckets)
 
     return run_available(csv_file_stream(spark, zone, "reviews", max_files_per_trigger),
                          checkpoint, handle)
@@ -174,20 +190,27 @@ def maintain_upserts(spark: SparkSession, zone: str, source_table: str, log: Dat
                      buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Apply a source table's delivered files to its stored, bucketed table
     as they arrive: files in delivery order, lines in file order, redelivered
-    content skipped, bad or keyless records quarantined."""
+    content skipped, bad or keyless records quarantined.  A file that is picked
+    up late never replaces a row that a later delivery brought."""
     spec: TableSpec = spec_for_source(source_table)
     key = spec.key[0]
     originals = first_deliveries(log).where(F.col("duplicate_of").isNull()).select("file_name")
 
+    def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
+        newer = current.select(key, F.col(DELIVERED.name).alias("_stored"))
+        stale = changes.join(newer, key).where(F.col("_stored") > F.col(DELIVERED.name)).select(key)
+        return upsert(current, changes.join(stale, key, "left_anti"), spec.key)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         classified = (classify_records(with_position(batch), spec)
                       .withColumn("good", F.col("good") & F.col(f"typed_{key}").isNotNull())
                       .persist(StorageLevel.MEMORY_AND_DISK))
         _write_batch_partition(bad_records(classified, spec).drop("position"), quarantine, batch_id)
         good = good_records(classified, spec).join(originals, "file_name", "left_semi")
-        updates = latest_updates(good, log, spec.key).select(*spec.columns)
-        merge_into_buckets(spark, target, spec.schema, key, updates,
-                           lambda current, changes: upsert(current, changes, spec.key), buckets)
+        updates = latest_updates(good, log, spec.key).select(
+            *spec.columns, F.struct(F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
+                                    F.col("file_id").cast("long").alias("file_id")).alias(DELIVERED.name))
+        merge_into_buckets(spark, target, T.StructType(spec.schema.fields + [DELIVERED]), key, updates, merge, buckets)
         classified.unpersist()
 
     return run_available(csv_file_stream(spark, zone, source_table, max_files_per_trigger),
