@@ -25,9 +25,9 @@ UNIGRAM, BPE = 1, 2                 # model types
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6   # piece types
 
 #: Characters of the texts that are encoded together, which bounds memory.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 #: Words whose tokens a task remembers before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
