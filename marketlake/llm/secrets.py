@@ -19,6 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from .arrays import row_slices
 from .store import folded, unfolded
 
 KINDS = ("assign", "access", "hex", "key", "token")
@@ -139,7 +140,7 @@ def scan_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     changes nothing, and an empty table gives an empty table.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in row_slices(whole)):
             texts = batch.column("text").to_pylist()
             found = [find_secrets(t or "") for t in texts]
             clean = [redacted(t, s, mark) if s else t for t, s in zip(texts, found)]

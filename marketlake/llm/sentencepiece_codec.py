@@ -20,12 +20,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, decoders, models, normalizers
 
+from .arrays import row_slices
+
 MARK = "▁"                     # stands for a space
 UNIGRAM, BPE = 1, 2                 # model types
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6   # piece types
 
-#: Characters of the texts that are encoded together, which bounds memory.
-BATCH_CHARS = 500_000
+#: Bytes of the texts that are encoded together, which bounds memory.
+BATCH_BYTES = 500_000
 #: Words whose tokens a task remembers before it starts anew.
 KNOWN_WORDS = 100_000
 
@@ -157,17 +159,6 @@ class Codec:
         return [self.restored(t) for t in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]
 
 
-def _groups(texts: list[str]) -> Iterator[slice]:
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BATCH_CHARS:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def encode_documents(documents: DataFrame, model_file: str, threads: int = 1) -> DataFrame:
     """Token ids of every document, with the text that they decode to checked.
 
@@ -187,13 +178,12 @@ def encode_documents(documents: DataFrame, model_file: str, threads: int = 1) ->
         with open(SparkFiles.get(name), "rb") as file:
             codec = Codec(file.read())
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for rows in _groups(texts):
-                ids, exact = codec.encode(texts[rows])
+            for part in row_slices(batch, limit=BATCH_BYTES):
+                ids, exact = codec.encode([t or "" for t in part.column("text").to_pylist()])
                 sizes = np.array([len(x) for x in ids], np.int64)
                 lists = pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), np.concatenate(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[rows], pa.array(sizes), lists, pa.array(exact, pa.bool_())],
+                    [part.column("doc_id"), pa.array(sizes), lists, pa.array(exact, pa.bool_())],
                     names=["doc_id", "n_tokens", "token_ids", "round_trip"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
