@@ -29,6 +29,7 @@ from marketlake.sources.landing import (
     relative_file_name, upsert,
 )
 from marketlake.streaming.aggregates import ANY_AGE
+from marketlake.session import stored
 from marketlake.specs import REVIEWS, TableSpec, spec_for_source
 
 BATCH = "batch_id"
@@ -194,6 +195,7 @@ def maintain_upserts(spark: SparkSession, zone: str, source_table: str, log: Dat
     up late never replaces a row that a later delivery brought."""
     spec: TableSpec = spec_for_source(source_table)
     key = spec.key[0]
+    log = stored(log, "delivery-log")       # file bodies are read and hashed once, not in every batch
     originals = first_deliveries(log).where(F.col("duplicate_of").isNull()).select("file_name")
 
     def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
