@@ -45,10 +45,6 @@ class Layers:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.orders, self.order_items, self.products, self.customers)
 
-    @property
-    def order_lines(self) -> DataFrame:
-        return gold.order_lines(self.orders, self.order_items)
-
     @property
     def dim_customers(self) -> DataFrame:
         return gold.dim_customers(self.customers)
@@ -148,17 +144,17 @@ def monthly_revenue_star(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     # Product attributes play no part, so the product join is left out.
     w = Layers(spark, source_dir)
-    return analytics.delivery_by_state(gold.customer_order_lines(w.orders, w.order_items, w.customers))
+    return analytics.delivery_by_state(w.orders, w.order_items, w.customers)
 
 
 def satisfaction_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
-    return analytics.satisfaction_by_category(w.order_lines, w.dim_products, w.dim_reviews)
+    return analytics.satisfaction_by_category(w.orders, w.order_items, w.dim_products, w.dim_reviews)
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
-    return analytics.top_cities(w.order_lines, w.dim_customers)
+    return analytics.top_cities(w.orders, w.order_items, w.dim_customers)
 
 
 def seller_revenue_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

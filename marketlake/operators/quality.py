@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.session import stored
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 
@@ -76,8 +78,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_co
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The full rows behind repeated keys; rows with a NULL key never match."""
-    return df.join(duplicate_keys(df, keys).select(*keys), list(keys), "left_semi")
+    """The full rows behind repeated keys; rows with a NULL key never match.
+
+    The repeated keys are stored first: adaptive execution can then split the
+    rows of a hot key, which it cannot do beside an aggregate.
+    """
+    repeated = stored(duplicate_keys(df, keys).select(*keys), "repeated-keys")
+    return df.join(repeated, list(keys), "left_semi")
 
 
 def duplicate_key_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -56,45 +56,58 @@ def monthly_revenue_from_lines(orders: DataFrame, items: DataFrame) -> DataFrame
             .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last()))
 
 
-def delivery_by_state(fact: DataFrame) -> DataFrame:
-    """Mean delivery days per customer state over fact rows (weighted by
-    line), fastest first."""
-    return (fact.where(F.col("delivery_time_days").isNotNull())
+def delivery_by_state(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean delivery days per customer state, fastest first.
+
+    An order weighs as much as it has lines, and one without lines as much as
+    one line.  Lines are counted per order before the join, so orders meet
+    their customers once and no line is shuffled.
+    """
+    per_order = items.groupBy("order_id").agg(F.count("*").alias("lines"))
+    lines = F.coalesce("lines", F.lit(1))
+    return (orders_with_delivery_days(orders)
+            .where(F.col("delivery_time_days").isNotNull())
+            .select("order_id", "customer_id", "delivery_time_days")
+            .join(per_order, "order_id", "left")
+            .select("customer_id", lines.alias("lines"), (F.col("delivery_time_days") * lines).alias("days"))
+            .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
             .groupBy("customer_state")
-            .agg(F.avg("delivery_time_days").alias("avg_delivery_days"))
+            .agg((F.sum("days").cast("double") / F.sum("lines").cast("double")).alias("avg_delivery_days"))
             .orderBy(F.col("avg_delivery_days").asc(), F.col("customer_state").asc_nulls_last()))
 
 
-def satisfaction_by_category(fact: DataFrame, dim_products_df: DataFrame,
+def satisfaction_by_category(orders: DataFrame, items: DataFrame, dim_products_df: DataFrame,
                              dim_reviews_df: DataFrame) -> DataFrame:
     """Share of positive (line, review) pairs per product category.
 
-    Every fact row pairs with every review of its order.  Instead of
-    producing the pairs, reviews are counted per order first; each fact row
-    then adds its order's review counts, which gives the same totals with no
-    fan-out however many reviews or lines an order has.
+    Every line of a known order pairs with every review of the order.  The pairs
+    are not produced: lines are counted per order and product and reviews per
+    order, and the counts are multiplied.  An order of any size is then at most
+    one row per product.
     """
+    lines = items.groupBy("order_id", "product_id").agg(F.count("*").alias("lines"))
     per_order = (dim_reviews_df.groupBy("order_id")
                  .agg(F.count("*").alias("n_reviews"),
                       F.count_if(F.col("is_positive")).alias("n_positive")))
-    return (fact.select("order_id", "product_id")
+    return (lines.join(orders.select("order_id").join(per_order, "order_id"), "order_id")
             .join(dim_products_df.select("product_id", "product_category_name"), "product_id")
-            .join(per_order, "order_id")
             .groupBy("product_category_name")
-            .agg(F.sum("n_reviews").cast("long").alias("total_reviews"),
-                 F.sum("n_positive").cast("long").alias("positive_reviews"))
+            .agg(F.sum(F.col("lines") * F.col("n_reviews")).alias("total_reviews"),
+                 F.sum(F.col("lines") * F.col("n_positive")).alias("positive_reviews"))
             .withColumn("satisfaction_pct", percent_half_up("positive_reviews", "total_reviews"))
             .orderBy(F.col("satisfaction_pct").desc(), F.col("product_category_name").asc_nulls_last()))
 
 
-def top_cities(fact: DataFrame, dim_customers_df: DataFrame, k: int = 10) -> DataFrame:
+def top_cities(orders: DataFrame, items: DataFrame, dim_customers_df: DataFrame, k: int = 10) -> DataFrame:
     """The k cities with the highest revenue (price plus freight).
 
     Cities are grouped by name as stored, so namesakes in different states
-    merge.  Revenue is summed per customer before the join to the customer
-    dimension.  Ties are broken by city name.
+    merge.  Revenue is summed per order and then per customer before each join.
+    Ties are broken by city name.
     """
-    per_customer = (fact.select("customer_id", (F.col("price") + F.col("freight_value")).alias("t"))
+    per_order = (items.select("order_id", (F.col("price") + F.col("freight_value")).alias("t"))
+                 .groupBy("order_id").agg(F.sum("t").alias("t")))
+    per_customer = (orders.select("order_id", "customer_id").join(per_order, "order_id", "left")
                     .groupBy("customer_id").agg(F.sum("t").alias("t")))
     return (per_customer.join(dim_customers_df.select("customer_id", "customer_city"), "customer_id")
             .groupBy("customer_city")

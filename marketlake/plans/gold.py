@@ -53,31 +53,22 @@ def orders_with_delivery_days(orders: DataFrame) -> DataFrame:
     return orders.select(*ORDERS.columns).withColumn("delivery_time_days", delivery_time_days())
 
 
-def with_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+def with_lines(orders: DataFrame, order_ids: DataFrame, items: DataFrame) -> DataFrame:
     """Orders left-joined to their lines on order_id, written so that a hot
-    order cannot pin one task: matched pairs come from an inner join (whose
-    skewed partitions adaptive execution splits on either side) and orders
-    without lines from an anti-join against the distinct line keys (combined
-    map-side); the two are unioned.  Lines of unknown orders are dropped."""
-    lines = items.select(*ORDER_ITEMS.columns)
-    matched = orders.join(lines, "order_id", "inner")
-    keys = lines.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    empty = orders.join(keys, "order_id", "left_anti")
-    item_cols = [c for c in ORDER_ITEMS.columns if c != "order_id"]
-    types = {f.name: f.dataType for f in ORDER_ITEMS.schema.fields}
-    empty = empty.select(*empty.columns, *[F.lit(None).cast(types[c]).alias(c) for c in item_cols])
-    return matched.unionByName(empty)
-
-
-def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order with each of its lines (one NULL-line row for an order
-    without lines), delivery days and line total: the fact without product
-    and customer attributes."""
-    item_cols = [c for c in ORDER_ITEMS.columns if c != "order_id"]
-    return (with_lines(orders_with_delivery_days(orders), items)
-            .select("order_id", *[c for c in ORDERS.columns if c != "order_id"],
-                    "delivery_time_days", *item_cols)
-            .withColumn("total_price", line_total()))
+    order cannot pin one task: every order without lines first gets one line of
+    NULLs, so that an inner join, whose skewed partitions adaptive execution
+    splits on either side, keeps all orders.  ``order_ids`` holds the ids of
+    ``orders``, read without what is joined to them.  Lines of unknown orders
+    are dropped."""
+    lines = items.select(*ORDER_ITEMS.columns).where(F.col("order_id").isNotNull())
+    empty = order_ids.select("order_id").distinct().join(
+        lines.select("order_id").distinct(), "order_id", "left_anti")
+    padding = [F.lit(None).cast(f.dataType).alias(f.name)
+               for f in ORDER_ITEMS.schema.fields if f.name != "order_id"]
+    lines = (lines.unionByName(empty.select("order_id", *padding))
+             .withColumnRenamed("order_id", "line_order_id"))
+    return (orders.join(lines, F.col("order_id").eqNullSafe(F.col("line_order_id")))
+            .drop("line_order_id"))
 
 
 def customer_order_lines(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -85,7 +76,7 @@ def customer_order_lines(orders: DataFrame, items: DataFrame, customers: DataFra
     lines: the fact without product attributes."""
     orders_customers = (orders_with_delivery_days(orders)
                         .join(customers.select(*CUSTOMERS.columns), "customer_id", "left"))
-    return with_lines(orders_customers, items).withColumn("total_price", line_total())
+    return with_lines(orders_customers, orders, items).withColumn("total_price", line_total())
 
 
 def fact_sales(orders: DataFrame, items: DataFrame, products: DataFrame,
