@@ -9,6 +9,8 @@ updates to imported rows, are not picked up (use a merge for those).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,12 +19,13 @@ MARK_COLUMN = "import_mark"
 
 
 def stored_mark(spark: SparkSession, target: str) -> str | None:
-    """The highest mark committed under ``target``, or None when empty."""
+    """The highest mark committed under ``target``, or None when nothing is stored."""
     try:
-        row = spark.read.parquet(target).agg(F.max(MARK_COLUMN)).first()
-    except AnalysisException:
+        return spark.read.schema(f"{MARK_COLUMN} string").parquet(target).agg(F.max(MARK_COLUMN)).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return row[0] if row else None
 
 
 def import_incremental(spark: SparkSession, source: DataFrame, column: str, target: str,
@@ -33,7 +36,7 @@ def import_incremental(spark: SparkSession, source: DataFrame, column: str, targ
     ``column`` are never imported.  Returns the rows added by this run."""
     mark = stored_mark(spark, target) or initial_mark
     upper = source.agg(F.max(column)).first()[0]
-    if upper is None:
+    if upper is None or upper <= datetime.fromisoformat(mark):
         return source.limit(0)
     upper_text = upper.strftime("%Y-%m-%d %H:%M:%S.%f")
     lo = F.to_timestamp_ntz(F.lit(mark))
@@ -42,7 +45,8 @@ def import_incremental(spark: SparkSession, source: DataFrame, column: str, targ
              .withColumn(MARK_COLUMN, F.lit(upper_text)))
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MARK_COLUMN).parquet(target))
-    return spark.read.parquet(target).where(F.col(MARK_COLUMN) == upper_text).drop(MARK_COLUMN)
+    return (spark.read.schema(batch.schema).parquet(target)
+            .where(F.col(MARK_COLUMN) == upper_text).drop(MARK_COLUMN))
 
 
 def read_imported(spark: SparkSession, target: str) -> DataFrame:

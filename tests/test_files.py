@@ -39,3 +39,11 @@ def test_imported_tables_land_as_delimited_folders(spark, tmp_dir):
     for name, df in tables.items():
         back = files.read_delimited(spark, paths[name], SCHEMA)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_csv_becomes_a_table_by_column_position(spark, tmp_dir):
+    df = spark.createDataFrame([r for r in ROWS if r[2] != ""], SCHEMA)
+    files.write_delimited(df.toDF("x", "y", "z"), f"{tmp_dir}/csv", header=True)
+    files.csv_to_parquet(spark, f"{tmp_dir}/csv", f"{tmp_dir}/table", SCHEMA)
+    assert sorted(map(tuple, files.scan_parquet(spark, f"{tmp_dir}/table").collect()), key=repr) == sorted(
+        map(tuple, df.collect()), key=repr)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import time
 
 import pytest
@@ -13,6 +14,7 @@ from marketlake.functions.measures import percent_half_up
 from marketlake.functions.parsing import strict_int, strict_timestamp
 from marketlake.plans import analytics, catalog
 from marketlake.sources import landing
+from marketlake.sources.incremental import import_incremental, read_imported
 from marketlake.streaming import aggregates, ingest
 
 
@@ -87,3 +89,23 @@ def test_publishing_checks_columns_and_whole_paths(spark, tmp_dir):
     spark.range(1).createOrReplaceTempView("passing_view")
     assert {r.table_name for r in catalog.layer_report(spark, ["checked"]).collect()} == {"t"}
     spark.sql("DROP DATABASE checked CASCADE")
+
+
+def test_incremental_import_returns_only_new_rows(spark, tmp_dir):
+    def imported(*days):
+        texts = spark.createDataFrame([(f"2024-01-{d:02} 10:00:00",) for d in days], "at string")
+        new = import_incremental(spark, texts.select(F.col("at").cast("timestamp_ntz")), "at",
+                                 f"{tmp_dir}/orders", "2024-01-01 00:00:00")
+        return sorted(r["at"].day for r in new.collect())
+
+    assert imported(2, 3) == [2, 3]
+    assert imported(2, 3) == []
+    assert imported(2, 3, 4) == [4]
+    assert sorted(r["at"].day for r in read_imported(spark, f"{tmp_dir}/orders").collect()) == [2, 3, 4]
+
+
+def test_incremental_import_fails_on_an_unreadable_target(spark, tmp_dir):
+    (pathlib.Path(tmp_dir) / "part-0.parquet").write_text("not a table")   # made-up damage
+    rows = spark.sql("SELECT CAST('2024-01-02' AS timestamp_ntz) AS at")
+    with pytest.raises(Exception, match="part-0"):
+        import_incremental(spark, rows, "at", tmp_dir, "2024-01-01 00:00:00")
