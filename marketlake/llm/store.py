@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marketlake.session import new_work_dir
+from marketlake.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows of ``df``, written once to shared storage and read from there.
-
-    Later stages then start from files that survive the loss of an executor,
-    and Spark knows the table's true size when it chooses a join.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["folded", "stored", "unfolded"]
 
 
 def folded(documents: DataFrame) -> DataFrame:
