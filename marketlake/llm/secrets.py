@@ -2,8 +2,9 @@
 
 Assignments to password-like names, cloud access ids and long hex strings are
 found by their form.  Base64 and hex strings count as keys only if they decode
-to a private key: DER whose nested lengths fit exactly, or the OpenSSH format
-with its length-prefixed fields.  Dotted strings count as signed tokens only if
+to a private key: DER whose nested lengths fit exactly, the OpenSSH format with
+its length-prefixed fields, or a file that holds such a key between BEGIN and END
+lines.  Dotted strings count as signed tokens only if
 their first part decodes to a JSON header that names an algorithm.
 """
 
@@ -28,8 +29,10 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
+ANY_HEX = re.compile(r"[0-9A-Fa-f]{16,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*PRIVATE KEY-----")
+ESCAPE = re.compile(r"\\+(?:u00([0-7][0-9A-Fa-f])|([nrt])|(?=/))")     # as JSON writes line breaks, "=" and "/"
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -86,6 +89,19 @@ def decoded(text: str) -> bytes:
         return b""
 
 
+def armoured_keys(text: str) -> list[re.Match]:
+    """The private keys between BEGIN and END lines, also as a JSON string writes them."""
+    if "-----BEGIN" not in text:
+        return []
+    plain = lambda m: chr(int(m[1], 16)) if m[1] else " " if m[2] else ""
+    return [m for m in ARMOURED.finditer(text) if is_private_key(decoded(ESCAPE.sub(plain, m[1])))]
+
+
+def holds_private_key(data: bytes) -> bool:
+    """Whether bytes are a private key or a text file with an armoured one."""
+    return is_private_key(data) or b"-----BEGIN" in data and bool(armoured_keys(data.decode("latin-1")))
+
+
 def names_algorithm(header: str) -> bool:
     try:
         value = json.loads(decoded(header))
@@ -100,17 +116,17 @@ def find_secrets(text: str) -> list[Span]:
     if "=" in text or ":" in text:
         spans += [Span(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [Span(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
-    for m in HEX.finditer(text):
-        spans.append(Span(*m.span(), "hex"))
-        if len(m[0]) % 2 == 0 and m[0].startswith("30") and is_private_key(bytes.fromhex(m[0])):
-            spans.append(Span(*m.span(), "key"))
+    lower = [m.span() for m in HEX.finditer(text)]
+    spans += [Span(*at, "hex") for at in lower]
+    spans += [Span(a, b, "key") for a, b in {*lower, *(m.span() for m in ANY_HEX.finditer(text))}
+              if (b - a) % 2 == 0 and holds_private_key(bytes.fromhex(text[a:b]))]
     if "eyJ" in text:
         spans += [Span(*m.span(), "token") for m in SIGNED.finditer(text) if names_algorithm(m[1])]
-    armoured = [m for m in ARMOURED.finditer(text) if is_private_key(decoded(m[1]))] if "-----BEGIN" in text else []
+    armoured = armoured_keys(text)
     spans += [Span(*m.span(), "key") for m in armoured]
     for m in ENCODED.finditer(text):
         inside = any(a.start() <= m.start() < a.end() for a in armoured)
-        if not inside and m[0][0] in "Mb" and is_private_key(decoded(m[0])):   # 0x30 or "openssh"
+        if not inside and holds_private_key(decoded(m[0])):
             spans.append(Span(*m.span(), "key"))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
