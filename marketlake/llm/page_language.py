@@ -28,14 +28,31 @@ DEPENDENT = 12.0
 PRIOR_PAGES = 8.0
 
 DECLARED = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I)
-BODY = re.compile(r"<(article|main)\b[^>]*>(.*?)</\1>", re.I | re.S)
+ARTICLE = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?)(article|main)\b[^>]*>", re.I | re.S)
+LETTER = re.compile(r"[^\W\d_]")
 UNREAD = re.compile(r"<!--.*?-->|<(script|style|nav|footer|head)\b.*?</\1\s*>|<[^>]*>", re.I | re.S)
 
 
+def articles(page: str) -> list[str]:
+    """The markup inside each outermost article or main element; one that is left open ends with the page."""
+    found, opened, start = [], [], 0
+    for tag in ARTICLE.finditer(page):
+        name = (tag[3] or "").lower()
+        if name and not tag[2]:
+            start = start if opened else tag.end()
+            opened.append(name)
+        elif name in opened:
+            while opened.pop() != name:         # elements left open inside end here too
+                pass
+            if not opened:
+                found.append(page[start:tag.start()])
+    return found + [page[start:]] if opened else found
+
+
 def readable(page: str) -> str:
-    """The text of a page's article, or else of all but its menus and scripts."""
-    body = BODY.search(page)
-    return html.unescape(UNREAD.sub(" ", body[2] if body else page))
+    """The text of all articles of a page, or of all but its menus and scripts if they hold none."""
+    text = html.unescape(" ".join(UNREAD.sub(" ", a) for a in articles(page)))
+    return text if LETTER.search(text) else html.unescape(UNREAD.sub(" ", page))
 
 
 def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

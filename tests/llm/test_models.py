@@ -13,7 +13,7 @@ import sentencepiece
 from marketlake.llm import multiset_hash
 from marketlake.llm.fusion import shrunk_rates
 from marketlake.llm.multiset_hash import compare_with_edits, deleted, fingerprint, inserted, likeness
-from marketlake.llm.page_language import identify_languages
+from marketlake.llm.page_language import identify_languages, readable
 from marketlake.llm.queries import SITE_LEVELS, model_file
 from marketlake.llm.sentencepiece_codec import decode_documents, encode_documents
 from marketlake.llm.site_quality import good_documents, score_documents
@@ -103,6 +103,17 @@ def test_page_languages(spark, taught):
     assert languages[20, "de"] == languages[21, "en"] == "en" and "de" in {r.language for r in found if r.page_id == 22}
 
 
+@pytest.mark.parametrize("page, words", [
+    ("<nav>menu</nav><article>one</article> aside <ARTICLE class=x>two</ARTICLE >", "one two"),
+    ("<main>one<article>two<article>three</article>four</article>five</main>aside", "one two three four five"),
+    ("<article>one<article>two</article>three</article>aside<article>four</article>", "one two three four"),
+    ("<article> <img> 12 &nbsp;</article><nav>menu</nav><p>one</p>", "12 one"),
+    ("<main><article>one</main>aside<!-- <article>no</article> --></article>", "one"),
+    ("aside<article>one<p>two", "one two"), ("one</article><p>two", "one two"), ("", "")])
+def test_text_of_all_articles(page, words):
+    assert readable(page).split() == words.split()
+
+
 def test_pages_without_languages_or_rows(spark, taught):
     pages = spark.createDataFrame([(1, "http://a.b", "<p>x")], "page_id bigint, url string, html string")
     assert [r.language for r in identify_languages(pages, taught.where("false")).collect()] == [None]
