@@ -67,10 +67,10 @@ def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def letter_model(documents: DataFrame, sample_rows: int = 4000) -> tuple[list[str], np.ndarray]:
-    """Languages and their log frequencies of letter triples.
+    """Every language of the documents and its log frequencies of letter triples.
 
-    Learned from the ``sample_rows`` documents with a ``lang`` whose ids have the
-    smallest hashes.
+    Each language is learned from about ``sample_rows`` of its documents, those
+    with the smallest hashes, or from all if it has fewer.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -79,17 +79,26 @@ def letter_model(documents: DataFrame, sample_rows: int = 4000) -> tuple[list[st
                 cells, at = triples(part.column("text"))
                 for i, lang in enumerate(part.column("lang").to_pylist()):
                     totals[lang] = totals.get(lang, 0) + np.bincount(cells[at[i]:at[i + 1]], minlength=CELLS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.string()), pa.array(list(totals.values()), pa.list_(pa.int64()))], names=["lang", "cells"])
-
-    chosen = (documents.where("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
-    totals: dict[str, np.ndarray] = {}
-    for lang, cells in sample.mapInArrow(count, "lang string, cells array<bigint>").toLocalIterator():
-        totals[lang] = totals.get(lang, 0) + np.array(cells)
-    languages = sorted(totals)
-    counts = np.array([totals[x] for x in languages], float).reshape(len(languages), CELLS) + 0.1
+        for lang, cells in totals.items():
+            used = np.flatnonzero(cells)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(used), pa.string()), pa.array(used, pa.int32()), pa.array(cells[used], pa.int64())],
+                names=["lang", "cell", "n"])
+
+    taught = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("doc_id", "text").alias("place"))
+    sizes = taught.groupBy("lang").agg(F.count("*").alias("n"), F.min("place").alias("first")).toArrow()
+    languages = sorted(sizes["lang"].to_pylist())
+    if not languages:
+        return [], np.zeros((0, CELLS), np.float32)
+    # The hash up to which a language's documents are taken; the first one always is.
+    last = {lang: max(first, min(sample_rows * (1 << 64) // n, (1 << 64) - 1) - (1 << 63)) for lang, n, first in zip(
+        *(sizes[c].to_pylist() for c in ("lang", "n", "first")))}
+    limits = documents.sparkSession.createDataFrame(list(last.items()), "lang string, last bigint")
+    sample = taught.join(F.broadcast(limits), "lang").where("place <= last").select("lang", "text")
+    found = sample.mapInArrow(count, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full((len(languages), CELLS), 0.1)
+    row = np.searchsorted(languages, found["lang"].to_pylist())
+    counts[row, found["cell"].to_numpy()] += found["n"].to_numpy()
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 

@@ -13,7 +13,7 @@ import sentencepiece
 from marketlake.llm import multiset_hash
 from marketlake.llm.fusion import shrunk_rates
 from marketlake.llm.multiset_hash import compare_with_edits, deleted, fingerprint, inserted, likeness
-from marketlake.llm.page_language import identify_languages, readable
+from marketlake.llm.page_language import identify_languages, letter_model, readable
 from marketlake.llm.queries import SITE_LEVELS, model_file
 from marketlake.llm.sentencepiece_codec import decode_documents, encode_documents
 from marketlake.llm.site_quality import good_documents, score_documents
@@ -114,6 +114,15 @@ def test_text_of_all_articles(page, words):
     assert readable(page).split() == words.split()
 
 
+def test_rare_languages_are_learned(spark, taught):
+    rare = spark.createDataFrame([(None, "talo ja puutarha ja kaunis asia " * 5, "fi")], taught.schema)
+    documents = taught.where("lang = 'en'").crossJoin(spark.range(200)).selectExpr("id * 100 + doc_id AS doc_id", "text", "lang").union(rare)
+    languages, logs = letter_model(documents, sample_rows=20)
+    assert languages == ["en", "fi"] and np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-3)
+    page = spark.createDataFrame([(1, "http://a.b", "<p>kaunis talo ja puutarha")], "page_id bigint, url string, html string")
+    assert [r.language for r in identify_languages(page, documents, sample_rows=20).collect()] == ["fi"]
+
+
 def test_pages_without_languages_or_rows(spark, taught):
     pages = spark.createDataFrame([(1, "http://a.b", "<p>x")], "page_id bigint, url string, html string")
     assert [r.language for r in identify_languages(pages, taught.where("false")).collect()] == [None]
