@@ -27,7 +27,7 @@ DEPENDENT = 12.0
 #: Pages that a parent's mean is worth.
 PRIOR_PAGES = 8.0
 
-DECLARED = re.compile(r"""<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I)
+DECLARED = re.compile(r"""<!--.*?-->|<(script|style)\b.*?</\1\s*>|<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I | re.S)
 ARTICLE = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?)(article|main)\b[^>]*>", re.I | re.S)
 LETTER = re.compile(r"[^\W\d_]")
 UNREAD = re.compile(r"<!--.*?-->|<(script|style|nav|footer|head)\b.*?</\1\s*>|<[^>]*>", re.I | re.S)
@@ -55,6 +55,11 @@ def readable(page: str) -> str:
     return text if LETTER.search(text) else html.unescape(UNREAD.sub(" ", page))
 
 
+def declared_language(page: str) -> str:
+    """The language that a page's html element names, in lower case, or an empty string."""
+    return next((m[2].lower() for m in DECLARED.finditer(page) if m[2]), "")
+
+
 def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The table cell of every three bytes of each row, A-Z in lower case, and row offsets."""
     data, offsets = text_bytes(column)
@@ -126,7 +131,7 @@ def identify_languages(pages: DataFrame, documents: DataFrame, sample_rows: int
                 share = np.exp(odds - odds.max(axis=1, keepdims=True, initial=-np.inf)) if languages else odds
                 share /= share.sum(axis=1, keepdims=True)
                 hosts = [split_url(u)[0].partition(":")[0] for u in part.column("url").to_pylist()]
-                declared = [(m[1].lower() if (m := DECLARED.search(h[:4000])) else "") for h in sources]
+                declared = [declared_language(h) for h in sources]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("page_id"), *(pa.array(c, pa.string()) for c in (
                         hosts, [".".join(h.split(".")[-2:]) for h in hosts], [h.rpartition(".")[2] for h in hosts], declared)),

@@ -13,7 +13,7 @@ import sentencepiece
 from marketlake.llm import multiset_hash
 from marketlake.llm.fusion import shrunk_rates
 from marketlake.llm.multiset_hash import compare_with_edits, deleted, fingerprint, inserted, likeness
-from marketlake.llm.page_language import identify_languages, letter_model, readable
+from marketlake.llm.page_language import declared_language, identify_languages, letter_model, readable
 from marketlake.llm.queries import SITE_LEVELS, model_file
 from marketlake.llm.sentencepiece_codec import decode_documents, encode_documents
 from marketlake.llm.site_quality import good_documents, score_documents
@@ -123,6 +123,12 @@ def test_rare_languages_are_learned(spark, taught):
     assert [r.language for r in identify_languages(page, documents, sample_rows=20).collect()] == ["fi"]
 
 
+@pytest.mark.parametrize("before", ["", "<!-- " + "x" * 5000 + " -->", "\n" * 5000, '<!-- <html lang="fr"> -->', "<script>'<html lang=fr>'</script>"])
+def test_declared_language_after_other_output(before):
+    assert declared_language(before + '<HTML class="a" lang="De-at"><p lang="en">') == "de"
+    assert declared_language(before + "<html><p lang=en>") == ""
+
+
 def test_pages_without_languages_or_rows(spark, taught):
     pages = spark.createDataFrame([(1, "http://a.b", "<p>x")], "page_id bigint, url string, html string")
     assert [r.language for r in identify_languages(pages, taught.where("false")).collect()] == [None]
