@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer, decoders, models, normalizers
 
 from .arrays import row_slices
@@ -159,17 +159,23 @@ class Codec:
         return [self.restored(t) for t in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]
 
 
-def encode_documents(documents: DataFrame, model_file: str, threads: int = 1) -> DataFrame:
+def task_cores(spark: SparkSession) -> int:
+    """The cores that each task of a session has."""
+    return int(spark.sparkContext.getConf().get("spark.task.cpus", "1"))
+
+
+def encode_documents(documents: DataFrame, model_file: str, threads: int | None = None) -> DataFrame:
     """Token ids of every document, with the text that they decode to checked.
 
     Adds ``n_tokens``, ``token_ids`` and ``round_trip``, whether decoding gives
     the text back, to ``doc_id``.  It is false for a text that the model's
-    normaliser changes.  ``threads`` encode each batch; set it to the cores that
-    a task has (``spark.task.cpus``).  The model file is sent to every executor.
+    normaliser changes.  ``threads`` encode each batch, by default as many as
+    a task has cores (``spark.task.cpus``).  The model file is sent to every executor.
 
     A NULL or empty text has no tokens.  Rows are encoded one by one, whatever
     their ``doc_id``; an empty table gives an empty table.
     """
+    threads = threads or task_cores(documents.sparkSession)
     documents.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
 

@@ -60,6 +60,17 @@ def test_tokens_equal_those_of_the_reference_encoder(table, copied_texts):
     assert encode_documents(table([]), model_file()).collect() == []
 
 
+def test_a_task_encodes_with_all_its_cores(table, spark, monkeypatch):
+    documents, functions = table(["a b"]).select("doc_id", "text"), []
+    monkeypatch.setenv("RAYON_NUM_THREADS", "")
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "")
+    monkeypatch.setattr(spark.sparkContext, "getConf", lambda: {"spark.task.cpus": "3"})
+    monkeypatch.setattr(type(documents), "mapInArrow", lambda self, function, schema: functions.append(function))
+    encode_documents(documents, model_file())
+    assert [b.num_rows for b in functions[0](iter(documents.toArrow().to_batches()))] == [1]
+    assert (os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"]) == ("3", "true")
+
+
 def test_sparse_groups_stay_near_their_parent(spark):
     rows = [("a", "x", 1.0)] * 300 + [("a", "y", 1.0)] + [("b", "x", 0.0)] * 300 + [("b", None, 1.0), (None, "x", 0.0)]
     found = {(r.host, r.path): r.prior for r in shrunk_rates(spark.createDataFrame(rows, "host string, path string, p double"), ["host", "path"], "p").collect()}
