@@ -1,7 +1,7 @@
 """Homomorphic fingerprints of documents as multisets of paragraphs.
 
 Every sentence of a paragraph is hashed to a wide vector of signs, scaled by the
-square root of its length, and a paragraph's vector is their sum; a fingerprint is the sum of its paragraphs' vectors modulo 2**16.
+square root of its length, and a paragraph's vector is their sum; a fingerprint is the sum of its paragraphs' vectors modulo 2**32.
 The order of paragraphs does not matter, and a paragraph is inserted or deleted
 by adding or subtracting its vector.  Equal multisets have equal fingerprints.
 Because the signs of different sentences are independent, the squared length of
@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Sums modulo 2**16 that make up a fingerprint: one bit of SHA-256 each.
+#: Sums modulo 2**32 that make up a fingerprint: one bit of SHA-256 each.
 LANES = 256
 
 SENTENCE_END = re.compile(r"(?<=[.!?|]) ")
@@ -30,11 +30,11 @@ def vectors(paragraphs: list[str]) -> np.ndarray:
     """The summed vectors of some paragraphs, sentence by sentence; blank ones count for nothing."""
     encoded = [s.encode() for p in paragraphs for s in SENTENCE_END.split(p) if s and not s.isspace()]
     if not encoded:
-        return np.zeros(LANES, np.uint16)
+        return np.zeros(LANES, np.uint32)
     digests = np.frombuffer(b"".join(hashlib.sha256(p).digest() for p in encoded), np.uint8)
     signs = np.unpackbits(digests).reshape(-1, LANES).astype(np.float64) * 2 - 1
     weights = np.sqrt([len(p) for p in encoded]).round()
-    return (weights @ signs).astype(np.int64).astype(np.uint16)
+    return (weights @ signs).astype(np.int64).astype(np.uint32)
 
 
 def fingerprint(text: str | None) -> np.ndarray:
@@ -53,7 +53,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """From 0 to 1: the estimated share of text in paragraphs that both have."""
     if np.array_equal(a, b):
         return 1.0
-    apart, own, other = (float(np.square(x.view(np.int16).astype(np.float64)).sum()) for x in (a - b, a, b))
+    apart, own, other = (float(np.square(x.view(np.int32).astype(np.float64)).sum()) for x in (a - b, a, b))
     return max(0.0, 1.0 - apart / (own + other)) if own + other else 1.0
 
 
@@ -72,7 +72,7 @@ class _Document:
         edited = self.text[:len(self.text) - cut] + after.text[:cut]
         total = fingerprint(edited)
         return (self.doc_id, len(self.text), hashlib.sha256(edited.encode()).hexdigest(),
-                self.total.astype(">u2").tobytes().hex(), total.astype(">u2").tobytes().hex(),
+                self.total.astype(">u4").tobytes().hex(), total.astype(">u4").tobytes().hex(),
                 likeness(self.total, total), likeness(self.total, after.total))
 
 

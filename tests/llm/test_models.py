@@ -32,6 +32,11 @@ def test_fingerprints_are_homomorphic():
     assert abs(likeness(fingerprint("\n".join(lines[:150])), fingerprint("\n".join(lines[50:]))) - 2 / 3) < 0.25
 
 
+def test_long_repetitive_texts_stay_alike():
+    lines = ["x" * 99 + "."] * 6554
+    assert likeness(fingerprint("\n".join(lines)), fingerprint("\n".join(lines[:6500]))) > 0.9
+
+
 def test_edits_take_text_from_the_next_document(table, copied_texts):
     texts = copied_texts + ODD_TEXTS
     ids = [7 * i for i in range(len(texts))]
@@ -41,7 +46,7 @@ def test_edits_take_text_from_the_next_document(table, copied_texts):
         own, after = text or "", texts[(i // 7 + 1) % len(texts)] or ""
         edited = own[:len(own) - len(own) // 4] + after[:len(own) // 4]
         assert (rows[i].n_chars, rows[i].edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
-        assert rows[i].fingerprint == fingerprint(own).astype(">u2").tobytes().hex()
+        assert rows[i].fingerprint == fingerprint(own).astype(">u4").tobytes().hex()
         assert 0 <= rows[i].near_next <= 1 and 0 <= rows[i].near_edited <= 1
     assert compare_with_edits(table([])).collect() == []
     assert compare_with_edits(table(["a", "b", "b", None], [None, 1, 1, None])).count() == 4
