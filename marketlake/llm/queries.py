@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, page_language, secrets
-from . import sentencepiece_codec, site_quality, url_filter
+from . import sentencepiece_codec, site_quality, url_filter, whitening
 
 #: Hosts and paths whose pages are taken or left whatever their terms.
 SITE_RULES = tuple(url_filter.Rule(*r) for r in (
@@ -94,3 +94,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and whether they decode to its text."""
     return sentencepiece_codec.encode_documents(table(spark, folder, "documents"), model_file())
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 components of equal variance, one row for each component."""
+    vectors = table(spark, folder, "embeddings")
+    model = whitening.fit(vectors)
+    rows = whitening.whiten(vectors, model)
+    count, explained = (model.count, model.explained.tolist()) if model else (0, [])
+    error = whitening.identity_error(rows, len(explained), count)
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
