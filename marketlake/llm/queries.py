@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, page_language, secrets
-from . import sentencepiece_codec, site_quality, url_filter, whitening
+from . import sentencepiece_codec, site_quality, token_alignment, url_filter, whitening
 
 #: Hosts and paths whose pages are taken or left whatever their terms.
 SITE_RULES = tuple(url_filter.Rule(*r) for r in (
@@ -26,9 +26,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def model_file() -> str:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def model_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file, by default the SentencePiece model, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +106,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(count).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary fit together in every document."""
+    return token_alignment.align_tokens(table(spark, folder, "documents"), model_file("byte_bpe_50k.json"), model_file())
