@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, page_language, secrets
+from . import automaton, decontamination, interleave, multiset_hash, near_duplicates, page_language, personal_data, secrets
 from . import sentencepiece_codec, site_quality, token_alignment, url_filter, whitening
 
 #: Hosts and paths whose pages are taken or left whatever their terms.
@@ -31,11 +31,13 @@ def model_file(name: str = "piece_bpe_32k.model") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def listed(spans: Column | str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts by form, a digest of those found by form, and all spans."""
-    def listed(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     def of(*kinds):
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
@@ -111,3 +113,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and of a SentencePiece vocabulary fit together in every document."""
     return token_alignment.align_tokens(table(spark, folder, "documents"), model_file("byte_bpe_50k.json"), model_file())
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by form, a digest of those found by form, and all spans."""
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return personal_data.find_personal_data(table(spark, folder, "documents")).select(
+        "rest.doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in personal_data.BASE_KINDS),
+        F.sha2(listed(of(*personal_data.BASE_KINDS)), 256).alias("base_sha256"), listed("spans").alias("spans"))
