@@ -119,21 +119,17 @@ class Aligned:
         lanes = -(-np.diff(texts) // LANE_BYTES)
         starts = np.repeat(texts[:-1], lanes) + ranges(np.zeros(len(lanes), np.int64), lanes) * LANE_BYTES
         self.left, self.right, a_cut, b_cut = walk(a_ends, b_ends, starts)
-        order = np.argsort(a_cut)
-        self.a_cut, self.b_cut = a_cut[order], b_cut[order]
+        self.a_cut, self.b_cut = np.zeros(len(a), bool), np.zeros(len(b), bool)       # whether a group ends with each token
+        self.a_cut[a_cut] = self.b_cut[b_cut] = True
         self.pairs = self.a[self.left].astype(np.int64) << 32 | self.b[self.right]
-        self.text = np.searchsorted(self.a_at, self.left, "right") - 1      # of each link
-
-    def per_text(self, places: np.ndarray) -> np.ndarray:
-        """How many of some places of A lie in each text."""
-        return np.diff(np.searchsorted(np.sort(places), self.a_at))
+        self.text_of_a = np.repeat(np.arange(batch.num_rows), np.diff(self.a_at))
+        self.text = self.text_of_a[self.left]      # of each link
 
     def groups(self) -> list[bytes]:
         """The groups of each text, ids in decimal: ``a1,a2|b1;a3|b2,b3``."""
-        a_group = np.searchsorted(self.a_cut, np.arange(len(self.a)))
-        b_group = np.searchsorted(self.b_cut, np.arange(len(self.b)))
-        place_a = np.arange(len(self.a)) + np.r_[0, self.b_cut + 1][a_group]
-        place_b = np.arange(len(self.b)) + np.r_[self.a_cut + 1, 0][b_group]
+        a_ends, b_ends = np.flatnonzero(self.a_cut) + 1, np.flatnonzero(self.b_cut) + 1
+        place_a = np.arange(len(self.a)) + np.r_[0, b_ends][self.a_cut.cumsum() - self.a_cut]
+        place_b = np.arange(len(self.b)) + np.r_[a_ends, 0][self.b_cut.cumsum() - self.b_cut]
         ids, mark = np.empty(len(self.a) + len(self.b), np.int64), np.full(len(self.a) + len(self.b), ord(","), np.uint8)
         ids[place_a], ids[place_b] = self.a, self.b
         mark[place_a[self.a_cut]], mark[place_b[self.b_cut]] = ord("|"), ord(";")
@@ -274,7 +270,8 @@ def align_tokens(documents: DataFrame, a_file: str, b_file: str, places: int = S
             order = np.argsort(text, kind="stable")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row"),
-                 *(pa.array(x.astype(np.int64)) for x in (np.diff(found.a_at), np.diff(found.b_at), found.per_text(found.a_cut), found.per_text(found.left))),
+                 *(pa.array(x.astype(np.int64)) for x in (np.diff(found.a_at), np.diff(found.b_at), np.bincount(found.text_of_a[found.a_cut], minlength=batch.num_rows),
+                                                             np.bincount(found.text, minlength=batch.num_rows))),
                  pa.array([hashlib.sha256(g).hexdigest() if g else "" for g in found.groups()], pa.string()), pa.array(best), pa.array(total),
                  pa.ListArray.from_arrays(np.searchsorted(text[order], np.arange(batch.num_rows + 1)).astype(np.int32), rare[order])],
                 names=["doc_id", "row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "best", "total", "rare"])
