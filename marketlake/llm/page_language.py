@@ -27,18 +27,44 @@ DEPENDENT = 12.0
 #: Pages that a parent's mean is worth.
 PRIOR_PAGES = 8.0
 
-DECLARED = re.compile(r"""<!--.*?-->|<(script|style)\b.*?</\1\s*>|<html\b[^>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I | re.S)
-ARTICLE = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?)(article|main)\b[^>]*>", re.I | re.S)
+DECLARED = re.compile(r"""<html\b[^<>]*?\blang\s*=\s*["']?([A-Za-z]{2,3})""", re.I)
+ARTICLE = re.compile(r"<(/?)(article|main)\b[^<>]*+>", re.I)
+CODE, MENUS = ("script", "style"), ("nav", "footer", "head")
+OPENINGS = {names: re.compile(rf"<!--|<({'|'.join(names)})\b", re.I) for names in (CODE, MENUS)}
+CLOSINGS = {"": re.compile("-->")} | {name: re.compile(rf"</{name}\s*+>", re.I) for name in CODE + MENUS}
 LETTER = re.compile(r"[^\W\d_]")
-UNREAD = re.compile(r"<!--.*?-->|<(script|style|nav|footer|head)\b.*?</\1\s*>|<[^>]*>", re.I | re.S)
+
+
+def without(page: str, names: tuple[str, ...]) -> str:
+    """A page without comments and some elements; what is never closed stays.
+
+    Each kind is searched for its end until that fails once, so that a page full of
+    openings takes no longer than others.
+    """
+    parts, at, start, endless = [], 0, 0, set()
+    while opening := OPENINGS[names].search(page, start):
+        name, start = (opening[1] or "").lower(), opening.end()
+        closing = None if name in endless else CLOSINGS[name].search(page, start)
+        if closing:
+            parts.append(page[at:opening.start()])
+            at = start = closing.end()
+        else:
+            endless.add(name)
+    return " ".join([*parts, page[at:]])
+
+
+def plain(markup: str) -> str:
+    """The text between tags."""
+    last = markup.rfind(">") + 1
+    return html.unescape(re.sub("<[^>]*>", " ", markup[:last]) + markup[last:])
 
 
 def articles(page: str) -> list[str]:
     """The markup inside each outermost article or main element; one that is left open ends with the page."""
     found, opened, start = [], [], 0
     for tag in ARTICLE.finditer(page):
-        name = (tag[3] or "").lower()
-        if name and not tag[2]:
+        name = tag[2].lower()
+        if not tag[1]:
             start = start if opened else tag.end()
             opened.append(name)
         elif name in opened:
@@ -51,13 +77,15 @@ def articles(page: str) -> list[str]:
 
 def readable(page: str) -> str:
     """The text of all articles of a page, or of all but its menus and scripts if they hold none."""
-    text = html.unescape(" ".join(UNREAD.sub(" ", a) for a in articles(page)))
-    return text if LETTER.search(text) else html.unescape(UNREAD.sub(" ", page))
+    page = without(page, CODE)
+    text = " ".join(plain(without(a, MENUS)) for a in articles(page))
+    return text if LETTER.search(text) else plain(without(page, MENUS))
 
 
 def declared_language(page: str) -> str:
     """The language that a page's html element names, in lower case, or an empty string."""
-    return next((m[2].lower() for m in DECLARED.finditer(page) if m[2]), "")
+    found = DECLARED.search(without(page, CODE))
+    return found[1].lower() if found else ""
 
 
 def triples(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -32,7 +32,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{16,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*PRIVATE KEY-----")
-ESCAPE = re.compile(r"\\+(?:u00([0-7][0-9A-Fa-f])|([nrt])|(?=/))")     # as JSON writes line breaks, "=" and "/"
+ESCAPE = re.compile(r"(?<!\\)\\++(?:u00([0-7][0-9A-Fa-f])|([nrt])|(?=/))")     # as JSON writes line breaks, "=" and "/"
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 OPENSSH = b"openssh-key-v1\0"
 

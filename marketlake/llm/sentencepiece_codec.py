@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,18 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Tokenizer, decoders, models, normalizers
 
 from .arrays import row_slices
+from .spelling import MARK, Spelling
 
-MARK = "▁"                     # stands for a space
 UNIGRAM, BPE = 1, 2                 # model types
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6   # piece types
 
 #: Bytes of the texts that are encoded together, which bounds memory.
 BATCH_BYTES = 500_000
-#: Words whose tokens a task remembers before it starts anew.
-KNOWN_WORDS = 100_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -101,26 +98,20 @@ class PieceModel:
         else:
             raise ValueError(f"model type {self.kind} is neither unigram nor BPE")
         tokenizer = Tokenizer(core)
+        if self.kind == BPE:                           # user-defined pieces are never split or merged
+            tokenizer.add_tokens([AddedToken(t, normalized=False) for t, _, kind in self.pieces if kind == USER])
         tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
         return tokenizer
 
 
 class Codec:
-    """Encodes and decodes whole texts, each distinct word once.
-
-    No piece of the usual models reaches from the end of one word into the next,
-    so a text's tokens are those of its words, one after the other.  If a model
-    has such a piece, every text is encoded as one word.
-    """
+    """Encodes and decodes whole texts."""
 
     def __init__(self, message: bytes):
         self.model = PieceModel.parse(message)
         self.tokenizer = self.model.tokenizer()
         self.charsmap = normalizers.Precompiled(self.model.charsmap) if self.model.charsmap else None
-        crossing = any(MARK in text.lstrip(MARK) for text, *_ in self.model.pieces)
-        self.split = re.compile(".+" if crossing else f"{MARK}+[^{MARK}]*|[^{MARK}]+", re.S).findall
-        self.known: dict[str, bytes] = {}     # token ids as 32-bit integers
-        self.lossy: set[str] = set()
+        self.spelling = Spelling.of_pieces((text, kind == BYTE) for text, _, kind in self.model.pieces)
 
     def normalised(self, text: str) -> str:
         if self.charsmap:
@@ -132,28 +123,11 @@ class Codec:
     def restored(self, decoded: str) -> str:
         return decoded[1:] if self.model.leading_space else decoded
 
-    def _learn(self, words: set[str]) -> None:
-        """Encode words that are new, and note those that do not decode to themselves."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.lossy = {}, set()
-        new = list(words - self.known.keys())
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update((w, array("i", i).tobytes()) for w, i in zip(new, ids))
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        self.lossy.update(w for w, d in zip(new, decoded) if w.replace(MARK, " ") != d)
-
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
-        """Token ids of each text, and whether they decode to the text itself."""
-        normalised = [self.normalised(t) for t in texts]
-        words = [self.split(t) for t in normalised]
-        distinct = set().union(*words)
-        if not distinct <= self.known.keys():
-            self._learn(distinct)
-            if not distinct <= self.known.keys():      # the known words have just been dropped
-                self._learn(distinct)
-        exact = [self.restored(n.replace(MARK, " ")) == t and (not self.lossy or self.lossy.isdisjoint(w))
-                 for n, t, w in zip(normalised, texts, words)]
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words], exact
+        """Token ids of each text, and whether what they spell is the text itself."""
+        encoded = self.tokenizer.encode_batch_fast([self.normalised(t) for t in texts], add_special_tokens=False)
+        ids = [np.array(e.ids, np.int32) for e in encoded]
+        return ids, [s[self.model.leading_space:] == t.encode() for s, t in zip(self.spelling.join(ids), texts)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return [self.restored(t) for t in self.tokenizer.decode_batch(ids, skip_special_tokens=False)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from marketlake.llm.fusion import shrunk_rates
 from marketlake.llm.multiset_hash import compare_with_edits, deleted, fingerprint, inserted, likeness
 from marketlake.llm.page_language import declared_language, identify_languages, letter_model, readable
 from marketlake.llm.queries import SITE_LEVELS, model_file
-from marketlake.llm.sentencepiece_codec import decode_documents, encode_documents
+from marketlake.llm.sentencepiece_codec import Codec, decode_documents, encode_documents
 from marketlake.llm.site_quality import good_documents, score_documents
 
 from .conftest import ODD_TEXTS
@@ -149,3 +150,23 @@ def test_pages_without_languages_or_rows(spark, taught):
     pages = spark.createDataFrame([(1, "http://a.b", "<p>x")], "page_id bigint, url string, html string")
     assert [r.language for r in identify_languages(pages, taught.where("false")).collect()] == [None]
     assert identify_languages(pages.where("false"), taught).collect() == []
+
+
+@pytest.mark.parametrize("piece", ["<!--", "<script", "<nav>", "<", "<html ", "<article", "</nav><nav"])
+def test_pages_that_never_close_take_linear_time(piece):
+    page = "one " + piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    assert "one" in readable(page) and declared_language(page) == ""
+    assert time.process_time() - start < 3
+
+
+def test_user_defined_pieces(table):
+    """A model with one more piece, which must never be split or merged."""
+    with open(model_file(), "rb") as file:
+        message = file.read()
+    piece = b"\x0a\x05<sep>\x18\x04"                      # text, and the type of user-defined pieces
+    message += b"\x0a" + bytes([len(piece)]) + piece
+    reference = sentencepiece.SentencePieceProcessor(model_proto=message)
+    texts = ["a<sep>b", "<sep>", " <sep> x<sep><sep>y", "a<se p>b", "no separator"]
+    ids, exact = Codec(message).encode(texts)
+    assert [i.tolist() for i in ids] == reference.encode(texts) and all(exact)
