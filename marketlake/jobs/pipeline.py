@@ -33,28 +33,19 @@ def silver_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def _rebuild(spark: SparkSession, source_dir: str) -> tuple[str, DataFrame]:
     root = new_work_dir(spark, "warehouse")
     counts = pipeline.warehouse_rebuild(spark, SourceTables(spark, source_dir).as_dict(), root)
-    return root, counts
+    return pipeline.published_run(spark), counts
 
 
 def warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rebuild(spark, source_dir)[1]
 
 
-def _publish_all(spark: SparkSession, root: str) -> None:
-    catalog.publish_layer(spark, pipeline.SILVER_DB,
-                          {f"silver_{n}": f"{root}/silver/{n}" for n in SOURCE_TABLES},
-                          pipeline.declared_schemas(spark), f"{root}/silver/_catalog")
-    catalog.publish_layer(spark, pipeline.GOLD_DB,
-                          {n: f"{root}/gold/{n}" for n in pipeline.GOLD_TABLES},
-                          pipeline.declared_schemas(spark), f"{root}/gold/_catalog")
-
-
 def publish_external_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild, publish silver and gold (twice, to show it is idempotent) and
     count every table by name."""
     root, _ = _rebuild(spark, source_dir)
-    _publish_all(spark, root)
-    _publish_all(spark, root)
+    pipeline.publish_run(spark, root)
+    pipeline.publish_run(spark, root)
     return (catalog.table_counts(spark, pipeline.SILVER_DB, SILVER_NAMES)
             .unionByName(catalog.table_counts(spark, pipeline.GOLD_DB, list(pipeline.GOLD_TABLES))))
 
@@ -62,7 +53,7 @@ def publish_external_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def republish_external_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop and recreate every gold table over its files, then count by name."""
     root, _ = _rebuild(spark, source_dir)
-    _publish_all(spark, root)
+    pipeline.publish_run(spark, root)
     for n in pipeline.GOLD_TABLES:
         catalog.republish_external(spark, pipeline.GOLD_DB, n, f"{root}/gold/{n}")
     return catalog.table_counts(spark, pipeline.GOLD_DB, list(pipeline.GOLD_TABLES)).drop("database")
@@ -82,7 +73,7 @@ def save_managed_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def layer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tables, columns, types and row counts of the published layers."""
     root, _ = _rebuild(spark, source_dir)
-    _publish_all(spark, root)
+    pipeline.publish_run(spark, root)
     return catalog.layer_report(spark, [pipeline.SILVER_DB, pipeline.GOLD_DB])
 
 

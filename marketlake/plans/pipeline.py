@@ -1,17 +1,18 @@
 """The warehouse run: bronze, silver and gold stored under one root and
 published for SQL.
 
-Layout under ``root``: ``bronze/<table>``, ``silver/<table>``,
-``gold/<table>`` and ``audit/``.  Every write replaces its folder, so a rerun
-leaves the same tables and nothing is appended.  A layer is published only
-after all of its tables are written, and no write targets a folder that its
-own plan reads.
+Each run has a folder of its own with ``bronze/<table>``, ``silver/<table>``,
+``gold/<table>`` and ``audit/``.  Tables are published only after all of them are
+written, and no write targets a folder that its own plan reads or that
+published tables show.  Folders of earlier runs stay for those who still read
+them; remove them when nobody does.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -93,15 +94,22 @@ def audit_layer(tables: Mapping[str, DataFrame], stage: str) -> DataFrame:
         for name, spec in SOURCE_TABLES.items()])
 
 
-def bronze_to_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_root: str,
-                     audit_root: str, dedup_reviews: bool = True,
-                     db: str = SILVER_DB) -> DataFrame:
-    """Audit bronze, clean it into silver, store silver, audit it again and
-    publish it as ``silver_<table>`` in ``db``.  Returns (table_name, rows)."""
+def store_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_root: str,
+                 audit_root: str, dedup_reviews: bool = True) -> dict[str, str]:
+    """Audit bronze, clean it into silver, store silver and audit it again."""
     guard_not_reading(bronze, silver_root)
     write_parquet(audit_layer(bronze, "before"), f"{audit_root}/before")
     paths = store_tables(silver_tables(dict(bronze), dedup_reviews), silver_root)
     write_parquet(audit_layer(read_tables(spark, paths), "after"), f"{audit_root}/after")
+    return paths
+
+
+def bronze_to_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_root: str,
+                     audit_root: str, dedup_reviews: bool = True,
+                     db: str = SILVER_DB) -> DataFrame:
+    """Store and audit silver and publish it as ``silver_<table>`` in ``db``.
+    Returns (table_name, rows)."""
+    paths = store_silver(spark, bronze, silver_root, audit_root, dedup_reviews)
     catalog.publish_layer(spark, db, {f"silver_{n}": p for n, p in paths.items()},
                           declared_schemas(spark), f"{silver_root}/_catalog")
     return stored_counts(spark, paths)
@@ -117,18 +125,36 @@ def silver_to_gold(spark: SparkSession, silver: Mapping[str, DataFrame], gold_ro
     return stored_counts(spark, paths)
 
 
-def warehouse_rebuild(spark: SparkSession, sources: Mapping[str, DataFrame], root: str) -> DataFrame:
+def publish_run(spark: SparkSession, run: str) -> None:
+    """Point the published silver and gold tables at the folders of one run, all or none."""
+    schemas, release = declared_schemas(spark), catalog.Release(spark)
+    for db, tables in ((SILVER_DB, {f"silver_{n}": f"{run}/silver/{n}" for n in SOURCE_TABLES}),
+                       (GOLD_DB, {n: f"{run}/gold/{n}" for n in GOLD_TABLES})):
+        catalog.create_database(spark, db, f"{run}/{db}/_catalog")
+        for name, path in tables.items():
+            release.table(db, name, path, schemas[name])
+    release.publish()
+
+
+def warehouse_rebuild(spark: SparkSession, sources: Mapping[str, DataFrame], root: str,
+                      model: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = gold_tables) -> DataFrame:
     """Land the source tables unchanged as bronze, clean to silver, model
-    gold, store every layer under ``root`` and publish silver and gold.
-    Returns (layer, table_name, rows) per stored table."""
-    root = root.rstrip("/")
-    guard_not_reading(sources, root)
-    bronze_paths = store_tables(sources, f"{root}/bronze")
-    bronze_to_silver(spark, read_tables(spark, bronze_paths), f"{root}/silver", f"{root}/audit")
-    silver_paths = {n: f"{root}/silver/{n}" for n in SOURCE_TABLES}
-    silver_to_gold(spark, read_tables(spark, silver_paths), f"{root}/gold")
-    gold_paths = {n: f"{root}/gold/{n}" for n in GOLD_TABLES}
+    gold, store every layer and publish silver and gold.
+
+    Every run writes into a new folder under ``root``, and tables are pointed at it
+    only when all of them are stored.  Until then, and if the run fails, readers have
+    those of the last complete run.  ``model`` makes the gold tables from the
+    silver ones.  Returns (layer, table_name, rows) per stored table."""
+    run = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    bronze = store_tables(sources, f"{run}/bronze")
+    silver = store_silver(spark, read_tables(spark, bronze), f"{run}/silver", f"{run}/audit")
+    gold = store_tables(model(read_tables(spark, silver)), f"{run}/gold")
+    publish_run(spark, run)
     return reduce(DataFrame.unionByName, [
-        stored_counts(spark, bronze_paths, "bronze"),
-        stored_counts(spark, silver_paths, "silver"),
-        stored_counts(spark, gold_paths, "gold")])
+        stored_counts(spark, bronze, "bronze"), stored_counts(spark, silver, "silver"),
+        stored_counts(spark, gold, "gold")])
+
+
+def published_run(spark: SparkSession) -> str:
+    """The folder of the run that the published tables come from."""
+    return catalog.table_location(spark, GOLD_DB, GOLD_TABLES[0]).rsplit("/", 2)[0]

@@ -28,6 +28,7 @@ class TableSpec:
     source_name: str               # name of the raw input table
     schema: T.StructType           # typed (bronze/silver) schema
     key: tuple[str, ...]           # audited key; may be undeclared in the source
+    unique: bool = False           # the key names one row, which a later delivery replaces
     required: tuple[str, ...] = ()  # rows missing any of these are dropped in silver
     fills: dict = field(default_factory=dict)  # NULL replacements applied in silver
 
@@ -46,7 +47,7 @@ CUSTOMERS = TableSpec(
     _schema(("customer_id", STRING), ("customer_unique_id", STRING),
             ("customer_zip_code_prefix", INT), ("customer_city", STRING),
             ("customer_state", STRING)),
-    key=("customer_id",),
+    key=("customer_id",), unique=True,
 )
 
 ORDERS = TableSpec(
@@ -55,7 +56,7 @@ ORDERS = TableSpec(
             ("order_purchase_timestamp", TS), ("order_approved_at", TS),
             ("order_delivered_carrier_date", TS), ("order_delivered_customer_date", TS),
             ("order_estimated_delivery_date", TS)),
-    key=("order_id",),
+    key=("order_id",), unique=True,
 )
 
 ORDER_ITEMS = TableSpec(
@@ -87,7 +88,7 @@ PRODUCTS = TableSpec(
     "products", "products",
     _schema(("product_id", STRING), ("product_category_name", STRING),
             *[(c, INT) for c in PRODUCT_MEASURES]),
-    key=("product_id",),
+    key=("product_id",), unique=True,
     # Missing category becomes 'unknown'; missing measures become 0.
     fills={"product_category_name": "unknown", **{c: 0 for c in PRODUCT_MEASURES}},
 )

@@ -28,8 +28,8 @@ def test_counts_match_statement(spark, data_root, name):
                      rows_of_duck(duck(src), CASES[name]))
 
 
-def _snapshot(spark, root):
-    out = {}
+def _snapshot(spark):
+    root, out = pipeline.published_run(spark).removeprefix("file:"), {}
     for layer in ("bronze", "silver", "gold"):
         for name in os.listdir(f"{root}/{layer}"):
             if not name.startswith("_"):
@@ -40,16 +40,17 @@ def _snapshot(spark, root):
 def test_rebuild_twice_gives_identical_tables(spark, data_root, tmp_dir):
     src = SourceTables(spark, os.path.join(data_root, "odd")).as_dict()
     first = sorted(pipeline.warehouse_rebuild(spark, src, tmp_dir).collect())
-    snap = _snapshot(spark, tmp_dir)
+    snap = _snapshot(spark)
     second = sorted(pipeline.warehouse_rebuild(spark, src, tmp_dir).collect())
     assert first == second
-    assert _snapshot(spark, tmp_dir) == snap
+    assert _snapshot(spark) == snap
 
 
 def test_republish_keeps_files_and_rejects_wrong_schema(spark, data_root, tmp_dir):
     src = SourceTables(spark, os.path.join(data_root, "sf0.001")).as_dict()
     pipeline.warehouse_rebuild(spark, src, tmp_dir)
-    path = f"{tmp_dir}/gold/dim_time"
+    run = pipeline.published_run(spark).removeprefix("file:")
+    path = f"{run}/gold/dim_time"
     before = sorted(os.listdir(path))
     catalog.republish_external(spark, "gold", "dim_time", path)
     spark.sql("DROP TABLE gold.dim_time")
@@ -57,17 +58,18 @@ def test_republish_keeps_files_and_rejects_wrong_schema(spark, data_root, tmp_di
     catalog.publish_external(spark, "gold", "dim_time", path)
     assert spark.table("gold.dim_time").count() == spark.read.parquet(path).count()
     # Product columns declared over the customer files are rejected.
-    wrong = spark.read.parquet(f"{tmp_dir}/silver/products").schema
+    wrong = spark.read.parquet(f"{run}/silver/products").schema
     with pytest.raises(catalog.SchemaMismatch):
-        catalog.publish_external(spark, "silver", "silver_customers", f"{tmp_dir}/silver/customers", wrong)
+        catalog.publish_external(spark, "silver", "silver_customers", f"{run}/silver/customers", wrong)
 
 
 def test_guard_refuses_to_overwrite_an_input(spark, data_root, tmp_dir):
     src = SourceTables(spark, os.path.join(data_root, "sf0.001")).as_dict()
     pipeline.warehouse_rebuild(spark, src, tmp_dir)
-    silver = pipeline.read_tables(spark, {"customers": f"{tmp_dir}/silver/customers"})
+    run = pipeline.published_run(spark)
+    silver = pipeline.read_tables(spark, {"customers": f"{run}/silver/customers"})
     with pytest.raises(ValueError):
-        pipeline.guard_not_reading(silver, f"{tmp_dir}/silver")
+        pipeline.guard_not_reading(silver, f"{run}/silver")
 
 
 EXPECTED_TYPES = {
