@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import approx
-from marketlake.plans import analytics, gold, silver
+from marketlake.plans import analytics, gold, insights, silver
+from marketlake.session import new_work_dir
 from marketlake.sources.tables import SourceTables
 
 
@@ -230,3 +231,29 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products on the most order lines, estimated in one pass."""
     return approx.approx_top_items(Layers(spark, source_dir).order_items, "product_id", 10,
                                    "est_lines")
+
+
+def category_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    return insights.category_basket_pairs(t.orders, t.order_items, t.products)
+
+
+def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    return insights.freight_share_by_category(t.orders, t.order_items, t.products)
+
+
+def review_score_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    return insights.review_score_by_lateness(t.orders, t.dim_reviews)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    forecast = insights.category_demand_forecast(t.orders, t.order_items, t.products)
+    insights.backtest(forecast).write.parquet(new_work_dir(spark, "demand-backtest"))
+    return forecast
+
+
+def unify_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    return insights.unify_city_names(Layers(spark, source_dir).customers)

@@ -155,6 +155,12 @@ def order_status_by_month(orders: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("orders")))
 
 
+def known_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines of known orders with the order's purchase time and the product's category."""
+    return (items.join(orders.select("order_id", "order_purchase_timestamp"), "order_id")
+            .join(products.select("product_id", "product_category_name"), "product_id", "left"))
+
+
 def category_revenue_monthly(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and line count per purchase month and product category, over
     the fact rows that carry an order line (lines of known orders)."""
