@@ -13,7 +13,7 @@ from marketlake.plans.analytics import known_lines
 from marketlake.session import stored
 
 #: Characters that Unicode counts as white space.
-BLANKS = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def category_basket_pairs(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

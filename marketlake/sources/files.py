@@ -38,6 +38,11 @@ DELIMITED_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 CORRUPT = "_corrupt_record"
+RAW = "_record_text"
+
+# The CSV reader hands over a record's text only if the record doesn't fit the
+# schema.  Columns behind the declared ones see to it that none does.
+_BEHIND = tuple(f"_behind_{i}" for i in range(8))
 
 
 def _restore_empty(df: DataFrame) -> DataFrame:
@@ -70,25 +75,43 @@ def load_csv(spark: SparkSession, path, schema: T.StructType, header: bool = Tru
             .option("header", header).option("multiLine", multi_line).csv(path))
 
 
+def record_schema(columns: Sequence[str]) -> T.StructType:
+    """What to read CSV files with so that ``with_record_text`` can tell each record's text."""
+    return T.StructType([*(T.StructField(c, T.StringType()) for c in columns),
+                         *(T.StructField(c, T.BooleanType()) for c in _BEHIND), T.StructField(CORRUPT, T.StringType())])
+
+
+def with_record_text(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records read with ``record_schema``: the named fields, ``_record_text`` (the record
+    as it is in the file) and ``_corrupt_record`` (the same if its field count differs from
+    ``columns``, else NULL)."""
+    # Only a record with exactly as many fields as all columns, the last ones empty, fits the schema.
+    text = F.coalesce(CORRUPT, F.concat(csv_record_text(columns), F.lit("," * len(_BEHIND))))
+    plain = F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) != len(columns) - 1
+    declared = ", ".join(f"`{c}` string" for c in (*columns, CORRUPT))
+    parsed = F.from_csv(text, declared, {**DELIMITED_OPTIONS, "multiLine": "true", "columnNameOfCorruptRecord": CORRUPT})
+    miscounted = F.when(text.contains('"'), parsed[CORRUPT].isNotNull()).otherwise(plain)
+    return (records.withColumn(RAW, text).withColumn(CORRUPT, F.when(miscounted, F.col(RAW))).drop(*_BEHIND))
+
+
 def read_csv_records(spark: SparkSession, path, columns: Sequence[str],
                      header: bool = True, recursive: bool = False) -> DataFrame:
     """CSV records as text fields plus where they came from.
 
-    Columns: the named text fields, ``_corrupt_record`` (the raw record when
-    its field count differs from ``columns``, else NULL) and ``file_path``.
-    A malformed record never aborts the read.  ``recursive`` reads every
-    .csv file below the given folders.
+    Columns: the named text fields, ``_record_text`` (the record as it is in the
+    file), ``_corrupt_record`` (the same if its field count differs from
+    ``columns``, else NULL) and ``file_path``.  A malformed record never aborts
+    the read.  ``recursive`` reads every .csv file below the given folders.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField(CORRUPT, T.StringType())])
     reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    return (reader.schema(schema).options(**DELIMITED_OPTIONS)
-            .option("header", header).option("multiLine", True)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .csv(path)
-            .withColumn("file_path", F.col("_metadata.file_path")))
+    records = (reader.schema(record_schema(columns)).options(**DELIMITED_OPTIONS)
+               .option("header", header).option("multiLine", True)
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+               .csv(path)
+               .withColumn("file_path", F.col("_metadata.file_path")))
+    return with_record_text(records, columns)
 
 
 def parse_field(text: Column, data_type: T.DataType) -> Column:
@@ -126,8 +149,7 @@ def load_csv_lenient(spark: SparkSession, path, schema: T.StructType,
     bad_value = F.lit(False)
     for f in schema.fields:
         bad_value = bad_value | (F.col(f.name).isNotNull() & typed[f.name].isNull())
-    raw = (F.when(F.col(CORRUPT).isNotNull(), F.col(CORRUPT))
-           .when(bad_value, csv_record_text(cols)))
+    raw = F.when(F.col(CORRUPT).isNotNull() | bad_value, F.col(RAW))
     return recs.select(*[typed[c].alias(c) for c in cols], raw.alias("raw_line"), "file_path")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from marketlake.operators.cleaning import deduplicate
 from marketlake.plans.silver import fill_review_text, review_survivor_order, valid_reviews
-from marketlake.sources.files import CORRUPT, DELIMITED_OPTIONS
+from marketlake.sources.files import CORRUPT, DELIMITED_OPTIONS, record_schema, with_record_text
 from marketlake.sources.landing import (
     bad_records, classify_records, first_deliveries, good_records, latest_updates,
     relative_file_name, upsert,
@@ -46,16 +46,15 @@ def csv_file_stream(spark: SparkSession, zone: str, source_table: str,
     """A stream of one source table's delivered CSV files (oldest first), as
     text fields with ``_corrupt_record`` and ``file_name``."""
     spec = spec_for_source(source_table)
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.columns]
-                          + [T.StructField(CORRUPT, T.StringType())])
     folder = f"{zone.rstrip('/')}/{spec.name}"
-    return (spark.readStream.schema(schema).options(**DELIMITED_OPTIONS)
-            .option("header", True).option("multiLine", True)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
-            .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
-            .csv(folder)
-            .withColumn("file_name", relative_file_name(F.col("_metadata.file_path"), zone)))
+    records = (spark.readStream.schema(record_schema(spec.columns)).options(**DELIMITED_OPTIONS)
+               .option("header", True).option("multiLine", True)
+               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+               .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", ANY_AGE)
+               .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+               .csv(folder)
+               .withColumn("file_name", relative_file_name(F.col("_metadata.file_path"), zone)))
+    return with_record_text(records, spec.columns)
 
 
 def with_position(batch: DataFrame) -> DataFrame:

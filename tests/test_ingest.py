@@ -75,3 +75,13 @@ def test_incremental_import_never_adds_a_row_twice(spark, tmp_dir):
     incremental.import_incremental(spark, grown, "ts", target, "2023-06-30 23:59:59")
     ids = sorted(r.id for r in incremental.read_imported(spark, target).collect())
     assert ids == ["b", "d"]
+
+
+def test_quarantined_text_is_unchanged(spark, tmp_dir):
+    """Also where fields are quoted without need; the values are made up for the test."""
+    bad = ['"1",x,"plain"', '2,"y, ""z""","a\nb"', '"3",4', "5,6,7,8", '5,6,"7",', "5,6,7" + "," * 8, '"9","","odd"""', "x"]
+    with open(f"{tmp_dir}/a.csv", "w", encoding="utf-8") as file:
+        file.write("\n".join(["id,n,note", '"1","2","good"', *bad, '4,5,"also\ngood"']) + "\n")
+    rows = files.load_csv_lenient(spark, tmp_dir, T.StructType.fromDDL("id int, n int, note string")).collect()
+    assert [r.raw_line for r in rows] == [None, *bad[:6], None, bad[7], None]
+    assert [r.note for r in rows if r.raw_line is None] == ["good", 'odd"', "also\ngood"]
