@@ -30,10 +30,15 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ANY_HEX = re.compile(r"[0-9A-Fa-f]{16,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])(e[yw][A-Za-z0-9_-]{9,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]*PRIVATE KEY-----")
+#: Keys encrypted line by line name their cipher in headers; what they hold can't be parsed.
+HEADED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+Proc-Type: 4,ENCRYPTED\s+DEK-Info: [^\n]+\s+([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
 ESCAPE = re.compile(r"(?<!\\)\\++(?:u00([0-7][0-9A-Fa-f])|([nrt])|(?=/))")     # as JSON writes line breaks, "=" and "/"
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+#: Base64 as tools wrap it, in lines of 60 to 80 letters.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/]{60,80}\r?\n[ \t]*)+(?:[A-Za-z0-9+/]{1,80}={0,2})?")
+PASSWORD_BASED = b"\x2a\x86\x48\x86\xf7\x0d\x01\x05"      # identifiers of encryption by a password start so
 OPENSSH = b"openssh-key-v1\0"
 
 
@@ -63,7 +68,7 @@ def der_values(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a PKCS#1, PKCS#8, SEC 1 or OpenSSH private key."""
+    """Whether bytes are a PKCS#1, PKCS#8 (encrypted or not), SEC 1 or OpenSSH private key."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for _ in range(3):                     # cipher, key derivation and its options
@@ -72,6 +77,8 @@ def is_private_key(data: bytes) -> bool:
         return at + 4 < len(data)
     outer = der_values(data) if data[:1] == b"\x30" else None
     inner = der_values(outer[0][1]) if outer and len(outer) == 1 else None
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:      # an encrypted key and how it is encrypted
+        return inner[0][1][2:].startswith(PASSWORD_BASED)
     if not inner or inner[0][0] != 0x02 or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner[1:]]
@@ -94,7 +101,17 @@ def armoured_keys(text: str) -> list[re.Match]:
     if "-----BEGIN" not in text:
         return []
     plain = lambda m: chr(int(m[1], 16)) if m[1] else " " if m[2] else ""
-    return [m for m in ARMOURED.finditer(text) if is_private_key(decoded(ESCAPE.sub(plain, m[1])))]
+    return [m for m in ARMOURED.finditer(text) if is_private_key(decoded(ESCAPE.sub(plain, m[1])))] + [
+        m for m in HEADED.finditer(text) if len(decoded(m[1])) >= 64]
+
+
+def wrapped_keys(text: str) -> list[tuple[int, int]]:
+    """Where base64 that runs over several lines holds a private key; a word may follow on the next line."""
+    found = []
+    for m in WRAPPED.finditer(text):
+        ends = m.end(), m.start() + len(m[0][:m[0].rfind("\n")].rstrip())
+        found += [(m.start(), end) for end in ends if holds_private_key(decoded(text[m.start():end]))][:1]
+    return found
 
 
 def holds_private_key(data: bytes) -> bool:
@@ -120,12 +137,14 @@ def find_secrets(text: str) -> list[Span]:
     spans += [Span(*at, "hex") for at in lower]
     spans += [Span(a, b, "key") for a, b in {*lower, *(m.span() for m in ANY_HEX.finditer(text))}
               if (b - a) % 2 == 0 and holds_private_key(bytes.fromhex(text[a:b]))]
-    if "eyJ" in text:
+    if "ey" in text or "ew" in text:
         spans += [Span(*m.span(), "token") for m in SIGNED.finditer(text) if names_algorithm(m[1])]
     armoured = armoured_keys(text)
-    spans += [Span(*m.span(), "key") for m in armoured]
+    whole = [m.span() for m in armoured]
+    whole += [(a, b) for a, b in wrapped_keys(text) if not any(lo <= a < hi for lo, hi in whole)]
+    spans += [Span(*at, "key") for at in whole]
     for m in ENCODED.finditer(text):
-        inside = any(a.start() <= m.start() < a.end() for a in armoured)
+        inside = any(lo <= m.start() < hi for lo, hi in whole)
         if not inside and holds_private_key(decoded(m[0])):
             spans.append(Span(*m.span(), "key"))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind), s.end))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .arrays import ALPHANUMERIC, text_bytes
-from .fusion import log_odds, shrunk_rates
+from .fusion import log_odds, rate_of_others, shrunk_rates
 from .near_duplicates import few_rows, shingle_sets
 from .store import folded, unfolded
 
@@ -114,9 +114,12 @@ def score_documents(documents: DataFrame, labels: DataFrame, levels: Sequence[st
     verdicts = scored.select(*sites, (1 / (1 + F.exp(-F.col("text_odds")))).alias("p"))
     priors = shrunk_rates(verdicts, list(sites), "p")
     overall = priors.agg(F.sum(F.col("prior") * F.col("n_rows")) / F.sum("n_rows")).first()[0]
-    priors = priors.select(*(F.col(n).alias(f"{n}_") for n in sites), F.col("prior").alias("site_prior"))
+    overall = 0.5 if overall is None else overall
+    priors = priors.select(*(F.col(n).alias(f"{n}_") for n in sites), "chain")
+    # A document counts by its text already, so its site speaks through the others.
+    others = rate_of_others(F.col("chain"), 1 / (1 + F.exp(-F.col("text_odds"))), overall)
     odds = F.col("text_odds") + log_odds(F.col("site_prior")) - log_odds(F.lit(overall))
-    return scored.join(priors, [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in sites], "left").select(
+    return scored.join(priors, [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in sites], "left").withColumn("site_prior", others).select(
         "text", "rest", "text_odds", "site_prior", (1 / (1 + F.exp(-F.coalesce(odds, "text_odds")))).alias("p_good"))
 
 

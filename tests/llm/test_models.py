@@ -10,9 +10,10 @@ import time
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from marketlake.llm import multiset_hash
-from marketlake.llm.fusion import shrunk_rates
+from marketlake.llm.fusion import rate_of_others, shrunk_rates
 from marketlake.llm.multiset_hash import compare_with_edits, deleted, fingerprint, inserted, likeness
 from marketlake.llm.page_language import declared_language, identify_languages, letter_model, readable
 from marketlake.llm.queries import SITE_LEVELS, model_file
@@ -170,3 +171,17 @@ def test_user_defined_pieces(table):
     texts = ["a<sep>b", "<sep>", " <sep> x<sep><sep>y", "a<se p>b", "no separator"]
     ids, exact = Codec(message).encode(texts)
     assert [i.tolist() for i in ids] == reference.encode(texts) and all(exact)
+
+
+def test_a_row_is_left_out_of_its_own_prior(spark):
+    rows = spark.createDataFrame([("a", "x", 1.0), ("a", "y", 0.0), ("a", "y", 0.5), ("b", "z", 1.0)], "host string, path string, p double")
+    priors = shrunk_rates(rows, ["host", "path"], "p").collect()
+    mean = 2.5 / 4
+    for r in priors:
+        host, path = r.chain
+        found = spark.createDataFrame([r], shrunk_rates(rows, ["host", "path"], "p").schema).select(rate_of_others(F.col("chain"), F.lit(0.25), mean)).first()[0]
+        parent = (max(host.t - 0.25, 0) + host.strength * mean) / (host.n - 1 + host.strength)
+        assert found == pytest.approx((max(path.t - 0.25, 0) + path.strength * parent) / (path.n - 1 + path.strength))
+    alone = next(r for r in priors if r.host == "b")
+    own = spark.createDataFrame([alone], shrunk_rates(rows, ["host", "path"], "p").schema).select(rate_of_others(F.col("chain"), F.lit(1.0), mean)).first()[0]
+    assert own == pytest.approx(mean)                   # nothing but the row itself speaks for this site
