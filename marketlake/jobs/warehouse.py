@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import approx
-from marketlake.plans import analytics, gold, insights, silver
-from marketlake.session import new_work_dir
+from marketlake.plans import analytics, catalog, gold, insights, recommendations, reports, silver
+from marketlake.session import new_work_dir, stored
 from marketlake.sources.tables import SourceTables
 
 
@@ -257,3 +257,31 @@ def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unify_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.unify_city_names(Layers(spark, source_dir).customers)
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    return reports.customer_profile(t.orders, t.order_items, t.products, t.customers, t.dim_reviews)
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cube, publish it as ``gold_reports.sales_cube`` and read it by that name.
+
+    Reports have a database of their own, so that ``gold`` holds only what one warehouse run wrote."""
+    t, root = Layers(spark, source_dir), new_work_dir(spark, "sales-cube")
+    reports.sales_cube(t.orders, t.order_items, t.products, t.customers).write.parquet(f"{root}/sales_cube")
+    catalog.create_database(spark, "gold_reports", f"{root}/_catalog")
+    catalog.publish_external(spark, "gold_reports", "sales_cube", f"{root}/sales_cube")
+    return spark.table("gold_reports.sales_cube")
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_order_backlog(Layers(spark, source_dir).orders)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for everyone who has ordered; the test that chose the weight is stored beside."""
+    t = Layers(spark, source_dir)
+    histories = stored(recommendations.purchase_histories(t.orders, t.order_items, t.products, t.customers), "purchase-histories")
+    test = stored(recommendations.hidden_purchase_test(histories), "recommendation-test")
+    return recommendations.product_recommendations(histories, recommendations.best_weight(test))
