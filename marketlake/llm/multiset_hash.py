@@ -1,12 +1,16 @@
 """Homomorphic fingerprints of documents as multisets of paragraphs.
 
-Every sentence of a paragraph is hashed to a wide vector of signs, scaled by the
-square root of its length, and a paragraph's vector is their sum; a fingerprint is the sum of its paragraphs' vectors modulo 2**32.
-The order of paragraphs does not matter, and a paragraph is inserted or deleted
-by adding or subtracting its vector.  Equal multisets have equal fingerprints.
+Every paragraph is hashed to a wide vector, and a fingerprint is the sum of its
+paragraphs' vectors modulo 2**32.  The order of paragraphs does not matter, and a
+paragraph is inserted or deleted by adding or subtracting its vector.  Equal
+multisets have equal fingerprints; a sentence that moves within or between
+paragraphs changes them.
+
+A second part of each vector tells how alike two documents are.  It sums a vector
+of signs for every sentence, scaled by the square root of the sentence's length.
 Because the signs of different sentences are independent, the squared length of
-the difference of two fingerprints estimates how much text lies in sentences that
-only one of the documents has.
+the difference of two sums estimates how much text lies in sentences that only one
+of the documents has.
 """
 
 from __future__ import annotations
@@ -20,23 +24,42 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Sums modulo 2**32 that make up a fingerprint: one bit of SHA-256 each.
+#: Sums modulo 2**32 over whole paragraphs, by which fingerprints are equal or not.
+PARAGRAPH_LANES = 64
+
+#: Sums modulo 2**32 over sentences, one bit of SHA-256 each, which tell likeness.
 LANES = 256
 
+#: Paragraphs or sentences whose vectors are in memory at once.
+BLOCK = 4096
+
 SENTENCE_END = re.compile(r"(?<=[.!?|]) ")
 
 
-def vectors(paragraphs: list[str]) -> np.ndarray:
-    """The summed vectors of some paragraphs, sentence by sentence; blank ones count for nothing."""
-    encoded = [s.encode() for p in paragraphs for s in SENTENCE_END.split(p) if s and not s.isspace()]
-    if not encoded:
-        return np.zeros(LANES, np.uint32)
-    digests = np.frombuffer(b"".join(hashlib.sha256(p).digest() for p in encoded), np.uint8)
+def _paragraph_sum(paragraphs: list[bytes]) -> np.ndarray:
+    wide = b"".join(hashlib.shake_256(p).digest(4 * PARAGRAPH_LANES) for p in paragraphs)
+    return np.frombuffer(wide, "<u4").reshape(-1, PARAGRAPH_LANES).sum(axis=0, dtype=np.uint32)
+
+
+def _sentence_sum(sentences: list[bytes]) -> np.ndarray:
+    digests = np.frombuffer(b"".join(hashlib.sha256(s).digest() for s in sentences), np.uint8)
     signs = np.unpackbits(digests).reshape(-1, LANES).astype(np.float64) * 2 - 1
-    weights = np.sqrt([len(p) for p in encoded]).round()
+    weights = np.sqrt([len(s) for s in sentences]).round()
     return (weights @ signs).astype(np.int64).astype(np.uint32)
 
 
+def vectors(paragraphs: list[str]) -> np.ndarray:
+    """The summed vectors of some paragraphs; blank ones count for nothing."""
+    filled = [p for p in paragraphs if p and not p.isspace()]
+    sentences = [s.encode() for p in filled for s in SENTENCE_END.split(p) if s and not s.isspace()]
+    total = np.zeros(PARAGRAPH_LANES + LANES, np.uint32)
+    for start in range(0, len(filled), BLOCK):
+        total[:PARAGRAPH_LANES] += _paragraph_sum([p.encode() for p in filled[start:start + BLOCK]])
+    for start in range(0, len(sentences), BLOCK):
+        total[PARAGRAPH_LANES:] += _sentence_sum(sentences[start:start + BLOCK])
+    return total
+
+
 def fingerprint(text: str | None) -> np.ndarray:
     return vectors((text or "").split("\n"))
 
@@ -50,9 +73,8 @@ def deleted(total: np.ndarray, paragraph: str) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """From 0 to 1: the estimated share of text in paragraphs that both have."""
-    if np.array_equal(a, b):
-        return 1.0
+    """From 0 to 1: the estimated share of text in sentences that both have."""
+    a, b = a[PARAGRAPH_LANES:], b[PARAGRAPH_LANES:]
     apart, own, other = (float(np.square(x.view(np.int32).astype(np.float64)).sum()) for x in (a - b, a, b))
     return max(0.0, 1.0 - apart / (own + other)) if own + other else 1.0
 
@@ -124,5 +146,5 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
                 F.struct(before.alias("range"), F.lit(True).alias("after")))
     ).otherwise(F.array(F.struct(F.col("own").alias("range"), F.lit(False).alias("after"))))).alias("to"))
     return (sent.select("to.range", "to.after", "doc_id", "text", "place")
-            .repartition(ranges, "range").sortWithinPartitions("range", "after", "place", "text")
+            .repartitionById(ranges, "range").sortWithinPartitions("range", "after", "place", "text")
             .drop("place").mapInArrow(_compare, COLUMNS))

@@ -29,11 +29,20 @@ def test_fingerprints_are_homomorphic():
     assert np.array_equal(inserted(fingerprint(text), "Fourth"), fingerprint(text + "\nFourth"))
     assert np.array_equal(deleted(fingerprint(text), "Third"), fingerprint("First one. And more.\nSecond part"))
     assert not np.array_equal(fingerprint("a\na"), fingerprint("a"))
+    assert not np.array_equal(fingerprint("A one.\nB two."), fingerprint("A one. B two."))
+    assert not np.array_equal(fingerprint("A one. B two."), fingerprint("B two. A one."))
     rng = random.Random(1)
     lines = [" ".join(rng.choices("abcdefgh", k=20)) for _ in range(200)]
     assert abs(likeness(fingerprint("\n".join(lines[:150])), fingerprint("\n".join(lines[50:]))) - 2 / 3) < 0.25
 
 
+def test_blocks_of_paragraphs_add_up(monkeypatch):
+    text = "\n".join(f"Line {i}. And {i * i}." for i in range(50))
+    whole = fingerprint(text)
+    monkeypatch.setattr(multiset_hash, "BLOCK", 7)
+    assert np.array_equal(whole, fingerprint(text))
+
+
 def test_long_repetitive_texts_stay_alike():
     lines = ["x" * 99 + "."] * 6554
     assert likeness(fingerprint("\n".join(lines)), fingerprint("\n".join(lines[:6500]))) > 0.9
