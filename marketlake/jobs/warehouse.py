@@ -248,6 +248,11 @@ def review_score_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return insights.review_score_by_lateness(t.orders, t.dim_reviews)
 
 
+def fair_seller_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Layers(spark, source_dir)
+    return insights.fair_seller_ratings(t.orders, t.order_items, t.customers, t.dim_reviews)
+
+
 def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Layers(spark, source_dir)
     forecast = insights.category_demand_forecast(t.orders, t.order_items, t.products)

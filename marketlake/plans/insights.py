@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -57,6 +58,37 @@ def review_score_by_lateness(orders: DataFrame, dim_reviews: DataFrame) -> DataF
             .withColumn("positive_pct", percent_half_up("_positive", "reviews")).drop("_positive"))
 
 
+def fair_seller_ratings(orders: DataFrame, items: DataFrame, customers: DataFrame, dim_reviews: DataFrame, pull: float = 5.0) -> DataFrame:
+    """Sellers by their mean score after allowing for the states of their customers.
+
+    A score is the overall mean plus a number for the seller and one for the state.  All numbers together
+    leave the smallest squared error, to which ``pull`` times their squares is added, so that sellers with few
+    reviews stay near the mean.  A seller's number follows from those of the states, which leaves one equation
+    for each state: only these come to the driver."""
+    sold = items.where("seller_id IS NOT NULL").select("order_id", "seller_id").distinct()
+    homes = orders.select("order_id", "customer_id").join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+    cells = stored(dim_reviews.select("order_id", "review_score").join(sold, "order_id").join(homes, "order_id", "left")
+                   .groupBy("seller_id", "customer_state").agg(F.count("*").alias("n"), F.sum("review_score").alias("score")), "seller-states")
+    mean = cells.agg(F.sum("score") / F.sum("n")).first()[0] or 0.0
+    over = F.col("score") - mean * F.col("n")
+    sellers = cells.groupBy("seller_id").agg(F.sum("n").alias("reviews"), F.sum(over).alias("over"),
+                                             F.collect_list(F.struct("customer_state", "n", over.alias("over"))).alias("states"))
+    weight = F.col("a.n") / (F.col("reviews") + pull)
+    own = sellers.select("*", F.explode("states").alias("a"))
+    sums = own.groupBy("a.customer_state").agg(F.sum("a.n").alias("n"), F.sum(F.col("a.over") - weight * F.col("over")).alias("right")).collect()
+    shared = own.select("a", weight.alias("w"), F.explode("states").alias("b")).groupBy(
+        F.col("a.customer_state").alias("a"), F.col("b.customer_state").alias("b")).agg(F.sum(F.col("w") * F.col("b.n")).alias("n")).collect()
+    place = {r.customer_state: i for i, r in enumerate(sums)}
+    left = np.diag([r.n + pull for r in sums]) if sums else np.zeros((0, 0))
+    for r in shared:
+        left[place[r.a], place[r.b]] -= r.n
+    numbers = np.linalg.solve(left, np.array([r.right for r in sums]))
+    states = cells.sparkSession.createDataFrame([(s, float(numbers[i])) for s, i in place.items()], "state string, number double")
+    adjusted = F.lit(mean) + F.sum(over - F.col("n") * F.col("number")) / (F.sum("n") + pull)
+    return (cells.join(F.broadcast(states), F.col("customer_state").eqNullSafe(F.col("state")))           # one row for each state
+            .groupBy("seller_id").agg(F.sum("n").alias("reviews"), (F.sum("score") / F.sum("n")).alias("avg_score"), adjusted.alias("adjusted_score")))
+
+
 def category_demand_forecast(orders: DataFrame, items: DataFrame, products: DataFrame, weeks: int = 8,
                              spans: tuple[int, ...] = (4, 8, 13, 26)) -> DataFrame:
     """Order lines per category and week: the last ``weeks`` known ones and as many to come, each with a forecast.

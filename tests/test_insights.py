@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from marketlake.jobs import warehouse
@@ -80,3 +81,32 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, data_root):
                 repeated += abs(row.lines - weeks[category, 8])
     assert error <= 0.92 * repeated
     assert insights.backtest(forecast).first().absolute_error == pytest.approx(error)
+
+
+PAIRS = f"""
+SELECT seller_id, customer_state, review_score
+FROM ({SILVER_REVIEWS_SQL}) r JOIN (SELECT DISTINCT order_id, seller_id FROM order_items WHERE seller_id IS NOT NULL) USING (order_id)
+     LEFT JOIN shop_orders USING (order_id) LEFT JOIN customers USING (customer_id)"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_seller_ratings_solve_the_whole_system(spark, data_root, folder):
+    src = os.path.join(data_root, folder)
+    pairs = duck(src).execute(PAIRS).fetchall()
+    sellers, states = ({v: i for i, v in enumerate(dict.fromkeys(p[k] for p in pairs))} for k in (0, 1))
+    scores = np.array([float(p[2]) for p in pairs])
+    known = np.zeros((len(pairs), len(sellers) + len(states)))
+    for row, (seller, state, _) in zip(known, pairs):
+        row[sellers[seller]] = row[len(sellers) + states[state]] = 1
+    numbers = np.linalg.solve(known.T @ known + 5 * np.eye(known.shape[1]), known.T @ (scores - scores.mean()))
+    found = {r.seller_id: r for r in warehouse.fair_seller_ratings(spark, src).collect()}
+    assert set(found) == set(sellers)
+    for seller, i in sellers.items():
+        own = scores[known[:, i] > 0]
+        assert (found[seller].reviews, found[seller].avg_score) == (len(own), pytest.approx(own.mean()))
+        assert found[seller].adjusted_score == pytest.approx(scores.mean() + numbers[i], rel=1e-9)
+
+
+def test_seller_ratings_without_reviews(spark, data_root):
+    t = warehouse.Layers(spark, os.path.join(data_root, "odd"))
+    assert insights.fair_seller_ratings(t.orders, t.order_items, t.customers, t.dim_reviews.where("false")).isEmpty()
