@@ -12,7 +12,8 @@ so a text falls into pieces with one anchor each.
 3. The windows that an earlier document has go back to their documents.
 
 An anchor that a third of all documents have still goes to one task, but only
-as hashes and, once per group of documents, as one piece of text.
+as hashes and, once per group of documents, as one piece of text.  The anchors are
+dealt into more groups the more text there is, so that a group stays small.
 """
 
 from __future__ import annotations
@@ -35,6 +36,12 @@ GATHERED = 1 << 20
 SENT_BYTES = 8 << 20
 #: Bytes of pieces that one index holds, unless one anchor has more.
 INDEXED_BYTES = 1 << 17
+#: Bytes of differing pieces at one anchor from which windows are compared by hash, without an index.
+LARGEST_INDEX = 2 << 20
+#: Bytes of all texts for each group of anchors.
+GROUP_BYTES = 4 << 20
+#: Windows that are looked up at once.
+LOOKED_UP = 1 << 20
 
 
 class Symbols(NamedTuple):
@@ -197,6 +204,11 @@ def _earlier(read: Reader, window: int, index: Index):
         recurs = np.zeros(len(hashes), bool)
         recurs[order[1:][same]] = recurs[order[:-1][same]] = True
         owner = np.repeat(np.arange(len(docs)), counts)
+        if len(content) > LARGEST_INDEX:
+            first = np.flatnonzero(np.r_[True, ~same])
+            minima = np.empty(len(hashes), np.int64)
+            minima[order] = np.repeat(np.minimum.reduceat(docs[owner[order]], first), np.diff(np.r_[first, len(order)]))
+            return minima
         shares = np.bincount(owner[recurs], minlength=len(docs)) > 0
         minima = docs[owner]
         if shares.any():
@@ -235,16 +247,18 @@ def _earlier(read: Reader, window: int, index: Index):
         place = np.full(len(one), -1)                      # where a contested text's windows begin in minima
         place[contested] = np.cumsum(windows[at], dtype=np.int64) - windows[at]
         mixed = np.flatnonzero(~plain[text])
-        owner = np.repeat(mixed, windows[mixed])
-        early = minima[ranges(place[text[mixed]], windows[mixed].astype(np.int64))] < doc[owner]
-        offset = ranges(np.zeros(len(mixed), np.int64), windows[mixed].astype(np.int64))
-        begins = np.flatnonzero(early & np.r_[True, ~early[:-1] | (offset[1:] == 0)][:len(early)])
-        closes = np.flatnonzero(early & np.r_[~early[1:] | (offset[1:] == 0), True][:len(early)])
-        at = np.r_[np.flatnonzero(whole), owner[begins]]
-        return pa.table({
-            "doc_id": doc[at], "version": version[at],
-            "start": np.r_[start[whole], start[owner[begins]] + offset[begins]].astype(np.int32),
-            "windows": np.r_[windows[whole], closes - begins + 1].astype(np.int32)})
+        runs = [(np.flatnonzero(whole), start[whole], windows[whole])]
+        for lo, hi in _runs_of_bytes(np.cumsum(windows[mixed], dtype=np.int64), LOOKED_UP):
+            part = mixed[lo:hi]
+            counts = windows[part].astype(np.int64)
+            owner, offset = np.repeat(part, counts), ranges(np.zeros(len(part), np.int64), counts)
+            early = minima[ranges(place[text[part]], counts)] < doc[owner]
+            begins = np.flatnonzero(early & np.r_[True, ~early[:-1] | (offset[1:] == 0)][:len(early)])
+            closes = np.flatnonzero(early & np.r_[~early[1:] | (offset[1:] == 0), True][:len(early)])
+            runs.append((owner[begins], start[owner[begins]] + offset[begins], closes - begins + 1))
+        at, starts, counts = (np.concatenate(x) for x in zip(*runs))
+        return pa.table({"doc_id": doc[at], "version": version[at],
+                         "start": starts.astype(np.int32), "windows": counts.astype(np.int32)})
     return find
 
 
@@ -282,9 +296,10 @@ def with_earlier_windows(documents: DataFrame, read: Reader, index: Index, windo
     rows with the same ``doc_id`` are not repeated.
     """
     spark = documents.sparkSession
-    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
     named = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
     anchors = (named.select("doc_id", "text")
                .mapInArrow(_send_anchors(read, window, gram, tasks), "task int, anchors binary, docs binary")
                .groupBy("task").applyInArrow(_repeated, "doc_id bigint, anchor bigint")

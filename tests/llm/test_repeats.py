@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from marketlake.llm import repeats
 from marketlake.llm.automaton import SuffixAutomaton, remove_repeated_passages
-from marketlake.llm.interleave import interleave, remove_repeated_bytes, suffix_order, transform
+from marketlake.llm.interleave import first_documents, interleave, read_bytes, remove_repeated_bytes, suffix_order, transform
 
 from .conftest import ODD_TEXTS
 
@@ -78,3 +80,37 @@ def test_automaton_knows_the_first_document_of_every_window():
     for words, _ in pieces:
         expected = [min(d for p, d in pieces if any(p[j:j + 4] == words[i:i + 4] for j in range(17))) for i in range(17)]
         assert list(automaton.first_documents(words, 4)) == expected
+
+
+def test_groups_of_anchors_grow_in_number_not_in_size(table, copied_texts, monkeypatch):
+    """However few partitions a session has; the results stay the same."""
+    texts, ids, groups = copied_texts, list(range(len(copied_texts))), []
+    expected = sorted((r.doc_id, bytes(r.kept)) for r in remove_repeated_bytes(table(texts, ids)).collect())
+    send = repeats._send_anchors
+    monkeypatch.setattr(repeats, "_send_anchors", lambda *a: groups.append(a[-1]) or send(*a))
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1000)
+    rows = remove_repeated_bytes(table(texts, ids))
+    assert groups[0] >= sum(len(t.encode()) for t in texts if t) / 1000
+    assert sorted((r.doc_id, bytes(r.kept)) for r in rows.collect()) == expected
+
+
+def test_an_anchor_with_very_many_surroundings(monkeypatch):
+    """Windows compared by hash have the first documents that the index finds."""
+    rng = np.random.default_rng(5)
+    lines = [bytes(rng.integers(97, 99, 9).astype(np.uint8)) + b"a line that very many documents have, word for word" +
+             bytes(rng.integers(97, 99, 9).astype(np.uint8)) for _ in range(300)]
+
+    def found():
+        sent = []
+        for batch in repeats._send_pieces(read_bytes, 50, 20, 1)(iter([pieces])):
+            sent.append(batch)
+        rows = repeats._earlier(read_bytes, 50, first_documents(50))(pa.Table.from_batches(sent))
+        return sorted(map(tuple, (r.values() for r in rows.to_pylist())))
+
+    anchors = repeats._keys(repeats.cut(read_bytes(pa.array(lines)), 50, 20).anchor, 1)[1]
+    pieces = pa.record_batch({"doc_id": pa.array(range(300)), "version": pa.array(range(300)), "text": pa.array(lines).cast(pa.string()),
+                              "anchors": pa.array([np.unique(anchors).tolist()] * 300)})
+    by_index = found()
+    monkeypatch.setattr(repeats, "LARGEST_INDEX", 0)
+    monkeypatch.setattr(repeats, "LOOKED_UP", 100)
+    assert by_index and found() == by_index
