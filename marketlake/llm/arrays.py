@@ -72,16 +72,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-@cache
-def _table(base: int, bits: int) -> np.ndarray:
-    factors = np.full(1 << bits, base, np.uint64)
+def _product(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
 
 
+_table = cache(_product)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
-    """The first powers of ``base`` modulo 2**64."""
-    return _table(base, max(count.bit_length(), 20))[:count]
+    """The first powers of ``base`` modulo 2**64.
+
+    The usual ones are kept; a longer list, for a very long text, is made anew, so that it doesn't stay in memory."""
+    return _table(base, 1 << 20)[:count] if count <= 1 << 20 else _product(base, count)
 
 
 @cache

@@ -22,6 +22,19 @@ from .store import folded, stored, unfolded
 SHARD_BYTES = 8 << 20
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of each row's words and a hash of every word, whatever the case of A-Z.
+
+    Hashing takes many times the memory of its text, so it goes slice by slice."""
+    counts, hashes = [np.zeros(1, np.int64)], [np.zeros(0, np.uint64)]
+    for part in row_slices(pa.record_batch([texts], ["text"])):
+        data, offsets = text_bytes(part.column("text"))
+        starts, ends, rows = word_spans(data, offsets, ALPHANUMERIC)
+        counts.append(np.diff(rows))
+        hashes.append(word_hashes(data, starts, ends, lower=True))
+    return np.concatenate(counts).cumsum(), np.concatenate(hashes)
+
+
 class BenchmarkBlock:
     """The distinct windows of some benchmark items, ready to be searched for.
 
@@ -29,9 +42,7 @@ class BenchmarkBlock:
     """
 
     def __init__(self, item_ids: list[str], texts: pa.Array, window: int):
-        data, offsets = text_bytes(texts)
-        starts, ends, rows = word_spans(data, offsets, ALPHANUMERIC)
-        hashes = word_hashes(data, starts, ends, lower=True)
+        rows, hashes = hashed_words(texts)
         self.item_ids, self.window = np.array(item_ids, object), window
         self.vocabulary = np.unique(hashes)
         self.seen = np.zeros(1 << 20, bool)
@@ -68,13 +79,12 @@ def suffix_keys(numbers: np.ndarray, at: np.ndarray, length: np.ndarray, window:
 
 def find_in_shard(texts: pa.Array, block: BenchmarkBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word offsets of the rows, whether each word is hit, and (row, item) of the matches."""
-    data, offsets = text_bytes(texts)
-    starts, ends, rows = word_spans(data, offsets, ALPHANUMERIC)
-    hit = np.zeros(len(starts) + 1, np.int64)
+    rows, hashes = hashed_words(texts)
+    hit = np.zeros(len(hashes) + 1, np.int64)
     none = np.zeros(0, np.int64)
-    if not len(block.keys) or not len(starts):
+    if not len(block.keys) or not len(hashes):
         return rows, hit[:-1] > 0, none, none
-    numbers = np.r_[block.numbered(word_hashes(data, starts, ends, lower=True)), np.zeros(block.window, ">u4")]
+    numbers = np.r_[block.numbered(hashes), np.zeros(block.window, ">u4")]
     known = np.flatnonzero(numbers)
     stops = np.union1d(np.flatnonzero(numbers == 0), rows)      # a suffix ends at its row's end
     length = stops[np.searchsorted(stops, known, side="right")] - known
