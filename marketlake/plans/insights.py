@@ -164,7 +164,7 @@ WITH held AS (SELECT DISTINCT i.order_id, coalesce(p.product_category_name, 'unk
      pairs AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS orders
                FROM held a JOIN held b ON a.order_id = b.order_id AND a.category < b.category GROUP BY ALL),
      baskets AS (SELECT count(DISTINCT order_id)::DOUBLE AS total FROM held)
-SELECT category_a, category_b, orders, orders / total AS support, orders / total / ((x.n / total) * (y.n / total)) AS lift
+SELECT category_a, category_b, orders, orders / total AS support, orders * total / (x.n::DOUBLE * y.n) AS lift
 FROM pairs, baskets, alone x, alone y WHERE x.category = category_a AND y.category = category_b"""
 
 FREIGHT_SHARE_BY_CATEGORY_SQL = """
