@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import types as T
 
 from marketlake.sources import files
@@ -47,3 +49,9 @@ def test_csv_becomes_a_table_by_column_position(spark, tmp_dir):
     files.csv_to_parquet(spark, f"{tmp_dir}/csv", f"{tmp_dir}/table", SCHEMA)
     assert sorted(map(tuple, files.scan_parquet(spark, f"{tmp_dir}/table").collect()), key=repr) == sorted(
         map(tuple, df.collect()), key=repr)
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_dir):
+    files.write_parquet(spark.range(10), f"{tmp_dir}/t")
+    written = [f for f in os.listdir(f"{tmp_dir}/t") if f.startswith("part-")]
+    assert written and all(f.endswith(".zstd.parquet") for f in written)
