warehouse_safe_rebuild: count NULLs of silver while it is written

Symptom: Each rebuild read every silver table twice more after storing it, once in full only to count its rows and NULLs.
Evidence: Over 0.01 GB of tables the three runs of warehouse_safe_rebuild read 5,390,047 rows; the audit of silver has two scans a table.
Fix: Rows and NULLs are observed during the write; the audit then reads only the keys, to find repeated ones. Its rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2931 -> 3139 s, shuffle 13.69 -> 13.69 GB, spill 0.00 -> 0.00 GB, read 17.46 -> 12.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 11287 -> 11217 s, shuffle 81.56 -> 81.56 GB, spill 0.00 -> 0.00 GB, read 104.08 -> 70.64 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2831 -> 3046 s, shuffle 13.60 -> 13.60 GB, spill 0.00 -> 0.00 GB, read 17.35 -> 11.98 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -9,7 +9,7 @@ shuffle, so a key that holds a large share of the rows is combined early.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,19 +147,24 @@ def orphan_reference(child: DataFrame, column: str, parent: DataFrame, parent_ke
             .select(F.lit(name).alias("reference"), "orphan_rows", "orphan_keys", "null_refs"))
 
 
-def audit_metrics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def row_and_null_counts(df: DataFrame) -> list[Column]:
+    """Aggregates of a table's rows and of the NULLs in each column, named as ``audit_metrics`` names them."""
+    return [F.count("*").alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in df.columns]]
+
+
+def audit_metrics(df: DataFrame, keys: Sequence[str], counted: Mapping[str, int] | None = None) -> DataFrame:
     """Row count, repeated key values and per-column NULL counts of one table,
-    as (metric, value) rows: 'rows', 'duplicate_keys', 'null:<column>'."""
-    fields = df.schema.fields
-    row = df.agg(F.count("*").alias("rows"),
-                 *[F.count_if(F.col(f.name).isNull()).alias(f"c{i}") for i, f in enumerate(fields)])
-    counts = _unpivot_one_row(
-        row, {"rows": [F.col("rows").cast("long")],
-              **{f"null:{f.name}": [F.col(f"c{i}").cast("long")] for i, f in enumerate(fields)}},
-        ["metric", "value"])
-    dups = (duplicate_key_summary(df, keys)
-            .select(F.lit("duplicate_keys").alias("metric"), F.col("duplicate_keys").alias("value")))
-    return counts.unionByName(dups)
+    as (metric, value) rows: 'rows', 'duplicate_keys', 'null:<column>'.
+
+    ``counted`` holds the values of ``row_and_null_counts`` if they were taken while
+    the table was written; then only its keys are read."""
+    dups = duplicate_key_summary(df, keys)
+    if counted is not None:
+        known = {metric: [F.lit(n).cast("long")] for metric, n in counted.items()}
+        return _unpivot_one_row(dups, known | {"duplicate_keys": [F.col("duplicate_keys")]}, ["metric", "value"])
+    row = df.agg(*row_and_null_counts(df))
+    counts = _unpivot_one_row(row, {metric: [F.col(f"`{metric}`")] for metric in row.columns}, ["metric", "value"])
+    return counts.unionByName(dups.select(F.lit("duplicate_keys").alias("metric"), F.col("duplicate_keys").alias("value")))
 
 
 def cleaning_audit(pairs: dict[str, tuple[DataFrame, DataFrame, Sequence[str]]]) -> DataFrame:

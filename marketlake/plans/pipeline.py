@@ -16,11 +16,11 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.operators.quality import audit_metrics
+from marketlake.operators.quality import audit_metrics, row_and_null_counts
 from marketlake.plans import catalog
 from marketlake.plans.gold import gold_tables
 from marketlake.plans.silver import silver_tables
@@ -65,6 +65,15 @@ def store_tables(tables: Mapping[str, DataFrame], root: str,
     return paths
 
 
+def store_counted(tables: Mapping[str, DataFrame], root: str) -> tuple[dict[str, str], dict[str, dict[str, int]]]:
+    """Write tables like ``store_tables``, counting each one's rows and NULLs on the way.
+
+    Returns the paths and, per table, the counts for ``audit_layer``."""
+    seen = {name: Observation() for name in tables}
+    paths = store_tables({name: df.observe(seen[name], *row_and_null_counts(df)) for name, df in tables.items()}, root)
+    return paths, {name: observation.get for name, observation in seen.items()}
+
+
 def read_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(p) for name, p in paths.items()}
 
@@ -86,10 +95,12 @@ def declared_schemas(spark: SparkSession) -> dict[str, T.StructType]:
             | {n: df.schema for n, df in gold_tables(silver).items()})
 
 
-def audit_layer(tables: Mapping[str, DataFrame], stage: str) -> DataFrame:
-    """Duplicate-key and missing-value audit of the five tables."""
+def audit_layer(tables: Mapping[str, DataFrame], stage: str,
+                counted: Mapping[str, Mapping[str, int]] | None = None) -> DataFrame:
+    """Duplicate-key and missing-value audit of the five tables.  ``counted`` has the
+    counts of ``store_counted``, if the tables were written with it."""
     return reduce(DataFrame.unionByName, [
-        audit_metrics(tables[name], spec.key).select(
+        audit_metrics(tables[name], spec.key, counted[name] if counted else None).select(
             F.lit(name).alias("table_name"), F.lit(stage).alias("stage"), "metric", "value")
         for name, spec in SOURCE_TABLES.items()])
 
@@ -99,8 +110,8 @@ def store_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_ro
     """Audit bronze, clean it into silver, store silver and audit it again."""
     guard_not_reading(bronze, silver_root)
     write_parquet(audit_layer(bronze, "before"), f"{audit_root}/before")
-    paths = store_tables(silver_tables(dict(bronze), dedup_reviews), silver_root)
-    write_parquet(audit_layer(read_tables(spark, paths), "after"), f"{audit_root}/after")
+    paths, counted = store_counted(silver_tables(dict(bronze), dedup_reviews), silver_root)
+    write_parquet(audit_layer(read_tables(spark, paths), "after", counted), f"{audit_root}/after")
     return paths
 
 

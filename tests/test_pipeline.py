@@ -9,6 +9,7 @@ import pytest
 from marketlake.jobs import pipeline as jobs
 from marketlake.plans import catalog, pipeline
 from marketlake.sources.tables import SourceTables
+from marketlake.specs import SOURCE_TABLES
 from tests.conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -46,6 +47,26 @@ def test_rebuild_twice_gives_identical_tables(spark, data_root, tmp_dir):
     assert _snapshot(spark) == snap
 
 
+def _odd_sources(spark):
+    """Made-up source tables with missing values, repeated ids and no products."""
+    rows = {"customers": [("c1", None, 1, None, "SP"), ("c1", "p1", None, "x", None)],
+            "orders": [("o1", "c1", None) + (None,) * 5, (None, None, "sent") + (None,) * 5],
+            "order_items": [("o1", 1) + (None,) * 5] * 3 + [(None,) * 7] * 2,
+            "reviews": [("r1", "o1", "5", None, None, None, None), ("r1", "o1", "4", "t", "", None, "2024-01-01"),
+                        ("r2", None, "x", None, None, None, None)],
+            "products": []}
+    return {n: spark.createDataFrame(rows[n], spec.schema) for n, spec in SOURCE_TABLES.items()}
+
+
+def test_silver_is_audited_as_stored_with_one_scan_a_table(spark, tmp_dir):
+    stored = pipeline.read_tables(spark, pipeline.store_silver(spark, _odd_sources(spark), f"{tmp_dir}/silver", f"{tmp_dir}/audit"))
+    audited = spark.read.parquet(f"{tmp_dir}/audit/after")
+    assert sorted(audited.collect()) == sorted(pipeline.audit_layer(stored, "after").collect())
+    _, counted = pipeline.store_counted(stored, f"{tmp_dir}/copy")
+    plan = pipeline.audit_layer(stored, "after", counted)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(SOURCE_TABLES)
+
+
 def test_republish_keeps_files_and_rejects_wrong_schema(spark, data_root, tmp_dir):
     src = SourceTables(spark, os.path.join(data_root, "sf0.001")).as_dict()
     pipeline.warehouse_rebuild(spark, src, tmp_dir)
