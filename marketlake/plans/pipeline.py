layer_report: count NULLs of bronze while it is written

Symptom: The rebuild behind layer_report read every bronze table in full right after storing it, only to count its rows and NULLs.
Evidence: Over 0.10 GB of tables layer_report read 15,477,126 rows; the audit of bronze has two scans a table.
Fix: Rows and NULLs are observed while bronze is written, as for silver; the audit then reads only the keys. Its rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 926 -> 998 s, shuffle 3.87 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 186 -> 186 MB; at 6 GB of input CPU 3386 -> 3327 s, shuffle 23.15 -> 23.15 GB, spill 0.00 -> 0.00 GB, read 31.78 -> 21.27 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1076 -> 939 s, shuffle 3.84 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -106,10 +106,12 @@ def audit_layer(tables: Mapping[str, DataFrame], stage: str,
 
 
 def store_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], silver_root: str,
-                 audit_root: str, dedup_reviews: bool = True) -> dict[str, str]:
-    """Audit bronze, clean it into silver, store silver and audit it again."""
+                 audit_root: str, dedup_reviews: bool = True,
+                 bronze_counts: Mapping[str, Mapping[str, int]] | None = None) -> dict[str, str]:
+    """Audit bronze, clean it into silver, store silver and audit it again.
+    ``bronze_counts`` has the counts of ``store_counted``, if it stored bronze."""
     guard_not_reading(bronze, silver_root)
-    write_parquet(audit_layer(bronze, "before"), f"{audit_root}/before")
+    write_parquet(audit_layer(bronze, "before", bronze_counts), f"{audit_root}/before")
     paths, counted = store_counted(silver_tables(dict(bronze), dedup_reviews), silver_root)
     write_parquet(audit_layer(read_tables(spark, paths), "after", counted), f"{audit_root}/after")
     return paths
@@ -157,8 +159,8 @@ def warehouse_rebuild(spark: SparkSession, sources: Mapping[str, DataFrame], roo
     those of the last complete run.  ``model`` makes the gold tables from the
     silver ones.  Returns (layer, table_name, rows) per stored table."""
     run = f"{root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
-    bronze = store_tables(sources, f"{run}/bronze")
-    silver = store_silver(spark, read_tables(spark, bronze), f"{run}/silver", f"{run}/audit")
+    bronze, counted = store_counted(sources, f"{run}/bronze")
+    silver = store_silver(spark, read_tables(spark, bronze), f"{run}/silver", f"{run}/audit", bronze_counts=counted)
     gold = store_tables(model(read_tables(spark, silver)), f"{run}/gold")
     publish_run(spark, run)
     return reduce(DataFrame.unionByName, [

@@ -67,6 +67,21 @@ def test_silver_is_audited_as_stored_with_one_scan_a_table(spark, tmp_dir):
     assert plan.count("Relation [") == len(SOURCE_TABLES)
 
 
+def test_rebuild_audits_bronze_as_stored_without_counting_it_again(spark, tmp_dir, monkeypatch):
+    audits = {}
+
+    def audit(tables, stage, counted=None, original=pipeline.audit_layer):
+        audits[stage] = original(tables, stage, counted)
+        return audits[stage]
+    monkeypatch.setattr(pipeline, "audit_layer", audit)
+    pipeline.warehouse_rebuild(spark, _odd_sources(spark), tmp_dir)
+    run = pipeline.published_run(spark)
+    bronze = pipeline.read_tables(spark, {n: f"{run}/bronze/{n}" for n in SOURCE_TABLES})
+    plan = audits["before"]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == len(SOURCE_TABLES)
+    assert sorted(spark.read.parquet(f"{run}/audit/before").collect()) == sorted(audit(bronze, "before").collect())
+
+
 def test_republish_keeps_files_and_rejects_wrong_schema(spark, data_root, tmp_dir):
     src = SourceTables(spark, os.path.join(data_root, "sf0.001")).as_dict()
     pipeline.warehouse_rebuild(spark, src, tmp_dir)
